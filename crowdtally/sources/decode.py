@@ -330,19 +330,19 @@ def decode_skip_corrupt(log: DataFrame) -> DataFrame:
 def decode_tweets_strict(log: DataFrame) -> DataFrame:
     """Decoded tweets; evaluating the result fails on the first bad record.
 
-    The check is a filter predicate, so it survives column pruning: any
-    action over the result (a count, a write) raises before anything is
+    The status column itself raises on a bad record, and the only filter
+    reads that column, so no predicate reordering can skip the check: any
+    action over the result (a count, a write) fails before anything is
     committed.
     """
     rows = records(log)
-    guard = F.when(
+    checked = F.when(
         rows["status"] == "bad",
         F.raise_error(F.concat(
             F.lit("undecodable tweet record at partition "),
             rows["partition"].cast("string"), F.lit(" offset "),
-            rows["offset"].cast("string")))).otherwise(F.lit(True))
-    checked = rows.filter(guard.cast("boolean"))
-    return checked.filter(F.col("status") == "ok").select(*DECODED_COLUMNS)
+            rows["offset"].cast("string")))).otherwise(rows["status"])
+    return rows.filter(checked == "ok").select(*DECODED_COLUMNS)
 
 
 def tweet_quarantine(log: DataFrame) -> DataFrame:
