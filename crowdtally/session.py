@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,6 +55,10 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if fallback is None and spark.sparkContext.master.startswith("local"):
+            # A single-machine session has no shared storage to name; its own
+            # scratch folder serves, as it does in tests.
+            fallback = tempfile.mkdtemp(prefix="crowdtally-checkpoints-")
         if fallback is None:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage")

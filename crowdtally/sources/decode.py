@@ -372,3 +372,13 @@ def raw_values(log: DataFrame) -> DataFrame:
     return (log.select("partition", "offset",
                        F.make_valid_utf8(F.col("value")).alias("value_text"))
             .dropDuplicates(["partition", "offset"]))
+
+
+def barrier(df: DataFrame) -> DataFrame:
+    """Re-emit every row through a generator so later filters stay above it.
+
+    Streaming plans have no aggregate between the parse and the filters on
+    decoded columns; predicates over generator output are never pushed
+    below the generator, so the parse is not repeated inside a filter.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
