@@ -1,0 +1,61 @@
+"""Late-vote audit: which votes a live stream would drop as too late.
+
+A stream reading the topic in arrival order holds a watermark: the newest
+payload time seen so far minus the lateness bound. A vote whose payload
+time is older than the watermark when it arrives is dropped from its round.
+The audit replays that rule over stored history, advancing the watermark
+record by record (the strictest case; a stream with larger micro-batches
+drops no more), and counts the dropped votes per round and category.
+
+Arrival order is the repaired record time, then partition and offset. The
+newest payload time before each vote is computed without a global sort:
+per one-second arrival bucket a partial maximum, a running maximum over
+the buckets (one row per second of the show), and a running maximum inside
+each bucket.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from crowdtally.functions import timecols
+from crowdtally.operators import votes as V
+
+DEFAULT_BOUND_MS = 2 * 60 * 60 * 1000
+ARRIVAL_BUCKET_MS = 1_000
+
+
+def late_votes(vote_rows: DataFrame, bound_ms: int = DEFAULT_BOUND_MS) -> DataFrame:
+    """Votes dropped under the bound, with the watermark they arrived under."""
+    dated = vote_rows.filter(F.col("created_at_ms").isNotNull()).withColumn(
+        "arrival_ms", timecols.ts_to_ms(timecols.normalized_record_time(F.col("record_ts"))))
+    bucketed = dated.withColumn("_b", F.floor(F.col("arrival_ms") / ARRIVAL_BUCKET_MS))
+    per_bucket = bucketed.groupBy("_b").agg(F.max("created_at_ms").alias("_m"))
+    before_bucket = per_bucket.select(
+        "_b", F.max("_m").over(Window.orderBy("_b").rowsBetween(
+            Window.unboundedPreceding, -1)).alias("_prior"))
+    inside = Window.partitionBy("_b").orderBy("arrival_ms", "partition", "offset") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    seen = bucketed.withColumn("_in", F.max("created_at_ms").over(inside)) \
+        .join(before_bucket, "_b")
+    newest = F.greatest(F.col("_prior"), F.col("_in"))
+    return (seen.withColumn("watermark_ms", newest - bound_ms)
+            .filter(F.col("created_at_ms") < F.col("watermark_ms"))
+            .drop("_b", "_in", "_prior"))
+
+
+def late_vote_audit(vote_rows: DataFrame, bound_ms: int = DEFAULT_BOUND_MS) -> DataFrame:
+    late = late_votes(vote_rows, bound_ms)
+    return (late.groupBy(timecols.ms_to_ts(timecols.span_start_ms(
+        F.col("created_at_ms"), timecols.ROUND_MS)).alias("round_start"), "category")
+        .agg(F.count(F.lit(1)).alias("dropped")))
+
+
+def late_vote_audit_job(spark: SparkSession, root: str,
+                        bound_ms: int = DEFAULT_BOUND_MS) -> DataFrame:
+    i = V.load_inputs(spark, root)
+    classified = V.classify(i.tweets, i.categories)
+    rows = classified.filter(F.lower(F.col("category")) != "unknow").select(
+        "partition", "offset", "record_ts", "created_at_ms", "category")
+    return late_vote_audit(rows, bound_ms)
