@@ -251,9 +251,10 @@ def _fast_status(value: Column, typed: Column) -> Column:
     return (
         F.when(value.isNull(), F.lit("none"))
         .when(~F.is_valid_utf8(value) | (F.length(value) == 0), F.lit("bad"))
-        .when(is_json_null, F.lit("none"))
         .when(typed.isNull(), F.lit("bad"))
-        .when(typed[CORRUPT].isNotNull() | container, F.lit("suspect"))
+        .when(typed[CORRUPT].isNotNull(),
+              F.when(is_json_null, F.lit("none")).otherwise(F.lit("suspect")))
+        .when(container, F.lit("suspect"))
         .otherwise(F.lit("ok"))
     )
 

@@ -65,8 +65,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than cores over all cores.
+
+    A large log arrives in many splits and is left as it is; a small one
+    stored as a file with one or two row groups would otherwise parse its
+    payloads on one or two cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def tweet_log(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, TWEET_LOG)
+    return spread(read_table(spark, root, TWEET_LOG))
 
 
 def clip_files(spark: SparkSession, root: str) -> DataFrame:
