@@ -32,6 +32,10 @@ def build_session(app_name: str = "crowdtally", master: str | None = None,
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Streaming state (per-user counts, open rounds) lives in RocksDB,
+        # off the JVM heap, so it can outgrow executor memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -72,8 +72,13 @@ def spread(df: DataFrame) -> DataFrame:
     stored as a file with one or two row groups would otherwise parse its
     payloads on one or two cores.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as read.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
