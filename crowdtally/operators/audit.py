@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from crowdtally.functions import timecols
 from crowdtally.operators import votes as V
+from crowdtally.session import materialize
 
 DEFAULT_BOUND_MS = 2 * 60 * 60 * 1000
 ARRIVAL_BUCKET_MS = 1_000
@@ -58,4 +59,4 @@ def late_vote_audit_job(spark: SparkSession, root: str,
     classified = V.classify(i.tweets, i.categories)
     rows = classified.filter(F.lower(F.col("category")) != "unknow").select(
         "partition", "offset", "record_ts", "created_at_ms", "category")
-    return late_vote_audit(rows, bound_ms)
+    return late_vote_audit(materialize(rows), bound_ms)

@@ -81,3 +81,15 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """
     root = checkpoint_root(spark)
     return os.path.join(root, "crowdtally", job, run_id or uuid.uuid4().hex)
+
+
+def materialize(df):
+    """Write a DataFrame that feeds several passes to the checkpoint folder.
+
+    A self-join of a decoded input would otherwise parse every payload once
+    per branch. The reliable checkpoint lands in ``spark.checkpoint.dir``
+    (shared storage) and cuts the lineage, so a lost executor does not send
+    the job back to the raw log.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
