@@ -217,6 +217,10 @@ def run_chart_snapshots(spark: SparkSession, root: str, run_id: str | None = Non
         next_id = 0 if last[0] is None else last[0] + 1
         if after is None or wm_ms > after:
             parts = spark.read.schema(PART_SCHEMA).parquet(f"{base}/parts")
+            if after is not None:
+                # Only parts of a period that can still reach a new tick.
+                parts = parts.filter(F.col("window_end") > timecols.ms_to_ts(
+                    F.lit(after - timecols.RESET_MS)))
             write_batch(final_charts(parts, after, wm_ms), charts_path, next_id)
     return read_batches(spark, charts_path, CHART_SCHEMA).drop("batch_id")
 

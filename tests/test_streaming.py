@@ -129,3 +129,18 @@ def test_late_vote_audit_small_bound(spark):
     got = audit.late_vote_audit(df, bound_ms=30 * 60 * 1000).collect()
     assert [(r["category"], r["dropped"]) for r in got] == [("pad", 1)]
     assert audit.late_vote_audit(df).count() == 0
+
+
+def test_sql_tables_equal_batch(spark, split_root):
+    from crowdtally.plans import sql_analytics as sqla
+    from crowdtally.streaming import sql_tables
+    root, parts = split_root
+    _write_parts(root, parts, 4)
+    live = sql_tables.run_sql_tables(spark, root)
+    clean = sqla.sql_clean_stream_job(spark, root)
+    cols = sqla.CLEAN_COLUMNS
+    assert sorted(map(tuple, live[sqla.VIEW_CLEAN].select(*cols).collect())) == \
+        sorted(map(tuple, clean.collect()))
+    assert sorted(map(tuple, live[sqla.VIEW_COUNTS].collect())) == \
+        sorted(map(tuple, sqla.sql_user_tweet_count_job(spark, root).collect()))
+    assert spark.table(sqla.VIEW_FLAGS).count() == clean.count()
