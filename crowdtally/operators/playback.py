@@ -29,7 +29,7 @@ def play_intervals(lists: DataFrame, round_ms: int = timecols.ROUND_MS,
     return clips.select(
         "start", "stop", (F.col("pos") + 1).cast("int").alias("position"), "path",
         F.substring_index("path", ".", 1).alias("clip_name"),
-        F.concat(F.lit("audio/"), F.trim("path")).alias("url"))
+        F.concat(F.lit("audio/"), F.regexp_replace("path", r"^\s+|\s+$", "")).alias("url"))
 
 
 def play_intervals_job(spark, root):

@@ -30,9 +30,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdtally.functions import timecols
-from crowdtally.functions.rotation import DEFAULT_SEED, clip_number, clip_path
+from crowdtally.functions.rotation import DEFAULT_SEED, clip_number
 from crowdtally.functions.text import classify_expr, UNKNOWN
-from crowdtally.operators import charts, rounds, users
+from crowdtally.operators import rounds, users
 from crowdtally.sources import decode, tables
 from crowdtally.sources.catalog import category_catalog, load_catalog
 from crowdtally.session import job_folder

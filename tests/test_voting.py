@@ -155,3 +155,21 @@ def test_partition_count_does_not_change_winners(spark, table_dir):
     again = rounds.round_winners(rounds.round_counts(
         votes.votes(votes.classify(spread, i.categories))))
     assert sorted(map(tuple, again.collect())) == base
+
+
+def test_chart_counts_never_fall_within_a_period(spark, table_dir):
+    snaps = charts.chart_snapshots_job(spark, table_dir).collect()
+    series = {}
+    for r in snaps:
+        ms = _ms(r["tick"])
+        period = (ms - 1) - (ms - 1) % 30_200
+        series.setdefault((r["sound"], period), []).append((ms, r["count"]))
+    for points in series.values():
+        counts = [c for _, c in sorted(points)]
+        assert counts == sorted(counts)
+
+
+def test_round_counts_sum_to_dated_votes(spark, table_dir, expected):
+    rc = rounds.round_counts_job(spark, table_dir)
+    total = rc.agg(F.sum("votes")).first()[0]
+    assert total == sum(1 for v in expected["votes"] if v["created_at_ms"] is not None)
