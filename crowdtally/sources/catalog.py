@@ -24,16 +24,23 @@ DIRECT_ENTRY = r"^([^/]+)/[^/]+/?$"
 
 
 def category_catalog(clip_files: DataFrame, category_order: DataFrame) -> DataFrame:
-    """One row per top-level directory: category, n_clips, priority."""
-    dirs = (clip_files.filter(F.col("path").rlike(TOP_DIR))
-            .select(F.regexp_extract("path", TOP_DIR, 1).alias("category")))
-    entries = (clip_files.filter(F.col("path").rlike(DIRECT_ENTRY))
-               .select(F.regexp_extract("path", DIRECT_ENTRY, 1).alias("category"))
-               .groupBy("category").agg(F.count(F.lit(1)).alias("n_entries")))
-    return (dirs.join(entries, "category", "left")
-            .join(category_order.select("category", "priority"), "category", "left")
-            .select("category",
-                    (F.coalesce(F.col("n_entries"), F.lit(0)) - 1).cast("int").alias("n_clips"),
+    """One row per top-level directory: category, n_clips, priority.
+
+    A single aggregation over the listing, grouped by the first path
+    element, finds the directories and counts their direct entries; the
+    priorities (one row per category) are joined; Spark broadcasts them
+    when its size estimate is under the broadcast threshold.
+    """
+    path = F.col("path")
+    top = F.regexp_extract(path, r"^([^/]+)/", 1)
+    listed = (clip_files.filter(top != "")
+              .groupBy(top.alias("category"))
+              .agg(F.max(path.rlike(TOP_DIR)).alias("is_dir"),
+                   F.count_if(path.rlike(DIRECT_ENTRY)).alias("n_entries"))
+              .filter(F.col("is_dir")))
+    return (listed.join(category_order.select("category", "priority"),
+                        "category", "left")
+            .select("category", (F.col("n_entries") - 1).cast("int").alias("n_clips"),
                     F.col("priority").cast("int").alias("priority")))
 
 

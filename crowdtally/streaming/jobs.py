@@ -129,7 +129,7 @@ def playlist_batch(spark: SparkSession, closed: DataFrame, batch_id: int, base:
         .groupBy("category").agg(F.count(F.lit(1)).alias("earlier"))
     w = Window.partitionBy("category").orderBy("round_start")
     drawn = (winners.join(history, "category", "left")
-             .join(F.broadcast(catalog.select("category", "n_clips")), "category", "left")
+             .join(catalog.select("category", "n_clips"), "category", "left")
              .withColumn("d", F.coalesce("earlier", F.lit(0)) + F.row_number().over(w) - 1)
              .withColumn("clip", clip_number(F.col("category"), F.col("d"), F.col("n_clips"), seed)))
     drawn = drawn.select("round_start", "rank", "category", "votes", "clip").persist()
