@@ -8,10 +8,11 @@ record by record (the strictest case; a stream with larger micro-batches
 drops no more), and counts the dropped votes per round and category.
 
 Arrival order is the repaired record time, then partition and offset. The
-newest payload time before each vote is computed without a global sort:
-per one-second arrival bucket a partial maximum, a running maximum over
-the buckets (one row per second of the show), and a running maximum inside
-each bucket.
+newest payload time before each vote is computed without a single-task
+sort: the votes are range-partitioned on arrival (Spark samples the keys,
+so a burst is split over several partitions), each partition's maximum is
+carried forward over the (few) partitions, and a running maximum is taken
+inside each partition.
 """
 
 from __future__ import annotations
@@ -24,26 +25,28 @@ from crowdtally.operators import votes as V
 from crowdtally.session import materialize
 
 DEFAULT_BOUND_MS = 2 * 60 * 60 * 1000
-ARRIVAL_BUCKET_MS = 1_000
 
 
-def late_votes(vote_rows: DataFrame, bound_ms: int = DEFAULT_BOUND_MS) -> DataFrame:
+def late_votes(vote_rows: DataFrame, bound_ms: int = DEFAULT_BOUND_MS,
+               partitions: int | None = None) -> DataFrame:
     """Votes dropped under the bound, with the watermark they arrived under."""
     dated = vote_rows.filter(F.col("created_at_ms").isNotNull()).withColumn(
         "arrival_ms", timecols.ts_to_ms(timecols.normalized_record_time(F.col("record_ts"))))
-    bucketed = dated.withColumn("_b", F.floor(F.col("arrival_ms") / ARRIVAL_BUCKET_MS))
-    per_bucket = bucketed.groupBy("_b").agg(F.max("created_at_ms").alias("_m"))
-    before_bucket = per_bucket.select(
-        "_b", F.max("_m").over(Window.orderBy("_b").rowsBetween(
+    order = [F.asc("arrival_ms"), F.asc("partition"), F.asc("offset")]
+    n = partitions or int(dated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(dated.repartitionByRange(n, *order)
+                         .withColumn("_pid", F.spark_partition_id()))
+    per_part = ranged.groupBy("_pid").agg(F.max("created_at_ms").alias("_m"))
+    prior = per_part.select(
+        "_pid", F.max("_m").over(Window.orderBy("_pid").rowsBetween(
             Window.unboundedPreceding, -1)).alias("_prior"))
-    inside = Window.partitionBy("_b").orderBy("arrival_ms", "partition", "offset") \
+    inside = Window.partitionBy("_pid").orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    seen = bucketed.withColumn("_in", F.max("created_at_ms").over(inside)) \
-        .join(before_bucket, "_b")
+    seen = ranged.withColumn("_in", F.max("created_at_ms").over(inside)).join(prior, "_pid")
     newest = F.greatest(F.col("_prior"), F.col("_in"))
     return (seen.withColumn("watermark_ms", newest - bound_ms)
             .filter(F.col("created_at_ms") < F.col("watermark_ms"))
-            .drop("_b", "_in", "_prior"))
+            .drop("_pid", "_in", "_prior"))
 
 
 def late_vote_audit(vote_rows: DataFrame, bound_ms: int = DEFAULT_BOUND_MS) -> DataFrame:
@@ -59,4 +62,4 @@ def late_vote_audit_job(spark: SparkSession, root: str,
     classified = V.classify(i.tweets, i.categories)
     rows = classified.filter(F.lower(F.col("category")) != "unknow").select(
         "partition", "offset", "record_ts", "created_at_ms", "category")
-    return late_vote_audit(materialize(rows), bound_ms)
+    return late_vote_audit(rows, bound_ms)

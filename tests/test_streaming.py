@@ -144,3 +144,28 @@ def test_sql_tables_equal_batch(spark, split_root):
     assert sorted(map(tuple, live[sqla.VIEW_COUNTS].collect())) == \
         sorted(map(tuple, sqla.sql_user_tweet_count_job(spark, root).collect()))
     assert spark.table(sqla.VIEW_FLAGS).count() == clean.count()
+
+
+def test_late_votes_match_record_by_record_rule(spark, table_dir):
+    from crowdtally.operators import votes as V
+    # The rule replayed in plain Python over the table's votes, with a short bound.
+    i = V.load_inputs(spark, table_dir)
+    rows = [r.asDict() for r in V.classify(i.tweets, i.categories)
+            .filter("lower(category) != 'unknow' and created_at_ms is not null")
+            .select("partition", "offset", "record_ts", "created_at_ms", "category").collect()]
+    bound = 20 * 60 * 1000
+
+    def arrival(r):
+        ts = r["record_ts"]
+        ms = int(ts.timestamp() * 1000)
+        return ms * 1000 if ts.year < 2000 else ms
+
+    newest, expected = None, set()
+    for r in sorted(rows, key=lambda r: (arrival(r), r["partition"], r["offset"])):
+        if newest is not None and r["created_at_ms"] < newest - bound:
+            expected.add((r["partition"], r["offset"]))
+        newest = r["created_at_ms"] if newest is None else max(newest, r["created_at_ms"])
+    df = spark.createDataFrame(rows, "partition int, offset long, record_ts timestamp, "
+                               "created_at_ms long, category string")
+    got = {(r["partition"], r["offset"]) for r in audit.late_votes(df, bound, 7).collect()}
+    assert got == expected and len(expected) > 0

@@ -147,15 +147,21 @@ def test_fans_golden(spark):
     assert snap == [("a", 8, 3), ("b", 7, 1)]
 
 
-def test_running_positions_across_buckets(spark):
-    # One made-up user with many rows in a few buckets plus rows without a time.
-    rows = [(0, i, (i % 7) * 500 if i % 5 else None, 100 - i, "u") for i in range(40)]
+def test_running_positions_hot_user(spark):
+    # Made-up rows: one hot user spread over many range partitions, a few others,
+    # repeated instants and rows without a time.
+    rows = [(i % 3, i, (i % 7) * 500 if i % 5 else None, 1000 - i, "hot" if i % 4 else f"u{i % 3}")
+            for i in range(400)]
     df = spark.createDataFrame(rows, "partition int, offset long, created_at_ms long, "
                                "tweet_id long, ScreenName string")
     got = {r["offset"]: r["position"]
-           for r in sqla.running_positions(df, bucket_ms=1000).collect()}
-    ordered = sorted(rows, key=lambda r: (r[2] is not None, r[2] or 0, r[3], r[0], r[1]))
-    assert got == {r[1]: i + 1 for i, r in enumerate(ordered)}
+           for r in sqla.running_positions(df, partitions=16).collect()}
+    expected = {}
+    for u in {r[4] for r in rows}:
+        mine = sorted((r for r in rows if r[4] == u),
+                      key=lambda r: (r[2] is not None, r[2] or 0, r[3], r[0], r[1]))
+        expected.update({r[1]: i + 1 for i, r in enumerate(mine)})
+    assert got == expected
 
 
 def test_drum_counts_and_preview(spark, table_dir):
