@@ -39,7 +39,7 @@ from crowdtally.session import job_folder
 from crowdtally.streaming.source import read_table_stream
 
 LATENESS = "2 hours"
-DEDUP_DELAY = "10 minutes"
+DEDUP_DELAY = LATENESS
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -227,14 +227,35 @@ def run_chart_snapshots(spark: SparkSession, root: str, run_id: str | None = Non
 
 # Ingest and users ----------------------------------------------------------
 
-def ingest_batch(df: DataFrame, batch_id: int, base: str) -> None:
-    df = df.persist()
-    write_batch(df.filter(F.col("status") == "ok").select(*decode.DECODED_COLUMNS),
+def ingest_batch(spark: SparkSession, df: DataFrame, batch_id: int, base: str) -> None:
+    """Store one micro-batch: decodable tweets and quarantined records.
+
+    Repeated rows of a record are removed exactly, with no lateness rule:
+    inside the batch by (partition, offset), and against the records
+    already stored by earlier batches. Only stored keys in the batch's
+    offset range are read, which Parquet statistics prune to a few row
+    groups. A replayed batch ignores its own earlier attempt.
+    """
+    rows = df.filter(F.col("status") != "none").dropDuplicates(["partition", "offset"]).persist()
+    bounds = rows.agg(F.min("offset"), F.max("offset")).first()
+    if bounds[0] is not None:
+        def stored(path, schema):
+            return (read_batches(spark, path, schema)
+                    .filter((F.col("batch_id") < batch_id)
+                            & F.col("offset").between(bounds[0], bounds[1]))
+                    .select("partition", "offset"))
+        seen = stored(f"{base}/tweets", TWEET_SCHEMA).unionByName(
+            stored(f"{base}/quarantine", QUARANTINE_SCHEMA))
+        fresh = rows.join(seen, ["partition", "offset"], "left_anti").persist()
+    else:
+        fresh = rows
+    write_batch(fresh.filter(F.col("status") == "ok").select(*decode.DECODED_COLUMNS),
                 f"{base}/tweets", batch_id)
-    write_batch(df.filter(F.col("status") == "bad").select(
+    write_batch(fresh.filter(F.col("status") == "bad").select(
         "partition", "offset", "record_ts", F.col("value").alias("raw_value")),
         f"{base}/quarantine", batch_id)
-    df.unpersist()
+    fresh.unpersist()
+    rows.unpersist()
 
 
 TWEET_SCHEMA = ("partition int, offset long, record_ts timestamp, created_at_ms long, "
@@ -246,11 +267,8 @@ QUARANTINE_SCHEMA = "partition int, offset long, record_ts timestamp, raw_value
 def run_ingest(spark: SparkSession, root: str, run_id: str | None = None) -> str:
     """Store decodable tweets and quarantine bad records; returns the job folder."""
     base = job_folder(spark, "tweet_topic_ingest", run_id)
-    rows = decode.barrier(decode.classify_rows(read_table_stream(spark, root)))
-    dedup = (rows.withColumn("arrival", timecols.normalized_record_time(F.col("record_ts")))
-             .withWatermark("arrival", DEDUP_DELAY)
-             .dropDuplicatesWithinWatermark(["partition", "offset"]))
-    q = (dedup.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, base))
+    rows = decode.classify_rows(read_table_stream(spark, root))
+    q = (rows.writeStream.foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, base))
          .option("checkpointLocation", f"{base}/checkpoint")
          .trigger(availableNow=True).start())
     _run(q)

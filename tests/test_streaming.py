@@ -26,12 +26,29 @@ def split_root(scratch_dir):
     os.makedirs(os.path.join(root, "tweet_log.parquet"))
     for name in ("clip_files", "category_order"):
         shutil.copy(os.path.join(src, f"{name}.parquet"), root)
-    log = pq.read_table(os.path.join(src, "tweet_log.parquet")).sort_by("offset")
+    log = _by_arrival(pq.read_table(os.path.join(src, "tweet_log.parquet")))
     n = log.num_rows
     parts = [log.slice(i * n // 4, (i + 1) * n // 4 - i * n // 4) for i in range(4)]
     return root, parts
 
 
+def _by_arrival(log):
+    """The log in arrival order, as a reader consuming all partitions side by side sees it.
+
+    Within a partition this is offset order; the older writer's record times
+    are seconds stored as milliseconds and are repaired first.
+    """
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    us = pc.cast(pc.cast(log["timestamp"], pa.timestamp("us", tz="UTC")), pa.int64())
+    ms = pc.divide(us, 1000)
+    cutoff = 946_684_800_000
+    arrival = pc.if_else(pc.less(ms, cutoff), pc.multiply(ms, 1000), ms)
+    order = pc.sort_indices(pa.table({"a": arrival, "p": log["partition"], "o": log["offset"]}),
+                            sort_keys=[("a", "ascending"), ("p", "ascending"), ("o", "ascending")])
+    return log.take(order)
+
+
 def _write_parts(root, parts, upto):
     for i, part in enumerate(parts[:upto]):
         path = os.path.join(root, "tweet_log.parquet", f"part-{i}.parquet")
@@ -169,3 +186,35 @@ def test_late_votes_match_record_by_record_rule(spark, table_dir):
                                "created_at_ms long, category string")
     got = {(r["partition"], r["offset"]) for r in audit.late_votes(df, bound, 7).collect()}
     assert got == expected and len(expected) > 0
+
+
+def test_ingest_and_charts_resume_with_new_input(spark, scratch_dir):
+    src = data_dir("sf0.001")
+    root = os.path.join(scratch_dir, f"tables-{uuid.uuid4().hex}")
+    os.makedirs(os.path.join(root, "tweet_log.parquet"))
+    for name in ("clip_files", "category_order"):
+        shutil.copy(os.path.join(src, f"{name}.parquet"), root)
+    log = _by_arrival(pq.read_table(os.path.join(src, "tweet_log.parquet")))
+    half = log.num_rows // 2
+    pq.write_table(log.slice(0, half), os.path.join(root, "tweet_log.parquet", "a.parquet"))
+    run_id = uuid.uuid4().hex
+    jobs.run_ingest(spark, root, run_id)
+    jobs.run_chart_snapshots(spark, root, run_id)
+    pq.write_table(log.slice(half), os.path.join(root, "tweet_log.parquet", "b.parquet"))
+    base = jobs.run_ingest(spark, root, run_id)
+    got_charts = jobs.run_chart_snapshots(spark, root, run_id)
+
+    stored = jobs.read_batches(spark, f"{base}/tweets", jobs.TWEET_SCHEMA).drop("batch_id")
+    batch = decode.decode_skip_corrupt(tables.tweet_log(spark, root))
+    cols = ["partition", "offset", "tweet_id", "text"]
+    assert sorted(map(tuple, stored.select(*cols).collect())) == \
+        sorted(map(tuple, batch.select(*cols).collect()))
+    bad = jobs.read_batches(spark, f"{base}/quarantine", jobs.QUARANTINE_SCHEMA)
+    assert sorted(r["offset"] for r in bad.collect()) == \
+        sorted(r["offset"] for r in decode.tweet_quarantine(tables.tweet_log(spark, root)).collect())
+
+    v = _batch_votes(spark, root)
+    cut = v.agg(F.max("created_at_ms")).first()[0] - TWO_HOURS_MS
+    exp = charts.chart_snapshots(v).filter(F.col("tick") <= F.timestamp_millis(F.lit(cut)))
+    assert sorted(map(tuple, got_charts.collect())) == sorted(map(tuple, exp.collect()))
+    assert got_charts.groupBy("tick", "sound").count().filter("count > 1").count() == 0
