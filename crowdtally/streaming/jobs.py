@@ -324,3 +324,33 @@ def read_state_job(spark: SparkSession, root: str) -> DataFrame:
     base = run_users(spark, root)
     state = spark.read.format("statestore").load(f"{base}/checkpoint")
     return state.select("key.*", "value.*", "partition_id")
+
+
+CHANGELOG_SCHEMA = "name string, count long, committed_at timestamp"
+
+
+def run_count_changelog(spark: SparkSession, root: str, run_id: str | None = None,
+                        interval: str | None = None) -> DataFrame:
+    """The per-user count table as its stream of updates.
+
+    The count is an update-mode aggregation; every trigger commits one
+    update per user whose count changed since the last commit. With an
+    ``interval`` (for example "5 seconds") the job runs live on that
+    processing-time trigger until stopped; without one it processes the
+    available input and returns. The updates table holds one folder per
+    commit.
+    """
+    base = job_folder(spark, "count_changelog", run_id)
+    tweets = decoded_stream(read_table_stream(spark, root))
+    counts = (users.authored(tweets).groupBy(F.col("screen_name").alias("name"))
+              .agg(F.count(F.lit(1)).alias("count")))
+    writer = (counts.writeStream.outputMode("update")
+              .foreachBatch(lambda df, bid: write_batch(
+                  df.withColumn("committed_at", F.current_timestamp()),
+                  f"{base}/updates", bid))
+              .option("checkpointLocation", f"{base}/checkpoint"))
+    if interval:
+        writer.trigger(processingTime=interval).start()
+        return read_batches(spark, f"{base}/updates", CHANGELOG_SCHEMA)
+    _run(writer.trigger(availableNow=True).start())
+    return read_batches(spark, f"{base}/updates", CHANGELOG_SCHEMA)

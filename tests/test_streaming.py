@@ -218,3 +218,20 @@ def test_ingest_and_charts_resume_with_new_input(spark, scratch_dir):
     exp = charts.chart_snapshots(v).filter(F.col("tick") <= F.timestamp_millis(F.lit(cut)))
     assert sorted(map(tuple, got_charts.collect())) == sorted(map(tuple, exp.collect()))
     assert got_charts.groupBy("tick", "sound").count().filter("count > 1").count() == 0
+
+
+def test_count_changelog_stream_ends_at_the_counts(spark, split_root):
+    root, parts = split_root
+    run_id = uuid.uuid4().hex
+    _write_parts(root, parts, 2)
+    jobs.run_count_changelog(spark, root, run_id)
+    _write_parts(root, parts, 4)
+    updates = jobs.run_count_changelog(spark, root, run_id)
+    last = {r["name"]: r["c"] for r in updates.groupBy("name")
+            .agg(F.max_by("count", "batch_id").alias("c")).collect()}
+    exp = {r["name"]: r["tweetCount"] for r in users.user_activity_feed_job(spark, root).collect()}
+    assert last == exp
+    per_user = updates.groupBy("name").agg(F.collect_list(F.struct("batch_id", "count")).alias("u"))
+    for r in per_user.collect():
+        seq = [c for _, c in sorted((x["batch_id"], x["count"]) for x in r["u"])]
+        assert seq == sorted(set(seq))
