@@ -27,8 +27,15 @@ class Inputs:
     categories: list[Category]
 
 
-def load_inputs(spark: SparkSession, root: str) -> Inputs:
-    tweets = decode.decode_skip_corrupt(tables.tweet_log(spark, root))
+def load_inputs(spark: SparkSession, root: str, tweets: DataFrame | None = None) -> Inputs:
+    """Decoded tweets and the catalog of a table folder.
+
+    ``tweets`` may be an already-decoded table with the decoded columns
+    (for example the tweets table of the ingest job); jobs over it then
+    read narrow columnar rows instead of parsing the payloads again.
+    """
+    if tweets is None:
+        tweets = decode.decode_skip_corrupt(tables.tweet_log(spark, root))
     catalog = category_catalog(tables.clip_files(spark, root),
                                tables.category_order(spark, root))
     return Inputs(tweets, catalog, load_catalog(catalog))

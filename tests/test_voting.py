@@ -173,3 +173,16 @@ def test_round_counts_sum_to_dated_votes(spark, table_dir, expected):
     rc = rounds.round_counts_job(spark, table_dir)
     total = rc.agg(F.sum("votes")).first()[0]
     assert total == sum(1 for v in expected["votes"] if v["created_at_ms"] is not None)
+
+
+def test_votes_from_a_decoded_table(spark, table_dir, scratch_dir):
+    import os
+    import uuid
+    from crowdtally.sources import decode, tables
+    path = os.path.join(scratch_dir, f"decoded-{uuid.uuid4().hex}")
+    decode.decode_skip_corrupt(tables.tweet_log(spark, table_dir)).write.parquet(path)
+    i = votes.load_inputs(spark, table_dir, tweets=spark.read.parquet(path))
+    again = rounds.round_winners(rounds.round_counts(votes.votes(votes.classify(i.tweets,
+                                                                              i.categories))))
+    assert sorted(map(tuple, again.collect())) == \
+        sorted(map(tuple, rounds.round_winners_job(spark, table_dir).collect()))
