@@ -11,6 +11,23 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+# Settings for a large cluster reading the full log (tens of terabytes).
+# Input splits of 256 MiB keep a task's decoded rows well inside executor
+# memory; adaptive execution then sizes shuffle partitions to about 256 MiB
+# after each stage, starting from a generous count so no partition of the
+# first shuffle spills heavily; a partition over 5x the median (and over
+# 1 GiB) is split by the skew-join rule.
+CLUSTER_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(64 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(app_name: str = "crowdtally", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   driver_memory: str | None = None,
