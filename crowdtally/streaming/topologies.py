@@ -137,8 +137,10 @@ def print_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """
     base = job_folder(spark, "print_stream")
     tweets = jobs.decoded_stream(read_table_stream(spark, root))
+    # The console sink shows a fixed number of rows per micro-batch; the
+    # limit is lifted so every record of every batch is printed.
     q = (users.user_messages(tweets).writeStream.format("console")
-         .option("truncate", "false").option("numRows", "20")
+         .option("truncate", "false").option("numRows", str(2**31 - 1))
          .option("checkpointLocation", f"{base}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
