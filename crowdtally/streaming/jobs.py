@@ -227,35 +227,41 @@ def run_chart_snapshots(spark: SparkSession, root: str, run_id: str | None = Non
 
 # Ingest and users ----------------------------------------------------------
 
-def ingest_batch(spark: SparkSession, df: DataFrame, batch_id: int, base: str) -> None:
-    """Store one micro-batch: decodable tweets and quarantined records.
-
-    Repeated rows of a record are removed exactly, with no lateness rule:
-    inside the batch by (partition, offset), and against the records
-    already stored by earlier batches. Only stored keys in the batch's
-    offset range are read, which Parquet statistics prune to a few row
-    groups. A replayed batch ignores its own earlier attempt.
+def fresh_records(spark: SparkSession, rows: DataFrame, batch_id: int,
+                  stored: list[tuple[str, str]]) -> DataFrame:
+    """The records of one micro-batch not yet written by an earlier batch.
+
+    Repeated rows are removed exactly, with no lateness rule: inside the
+    batch by (partition, offset), and against the keys already stored in
+    the given batch tables. Only stored keys in the batch's offset range
+    are read, which Parquet statistics prune to a few row groups. A
+    replayed batch ignores its own earlier attempt.
     """
-    rows = df.filter(F.col("status") != "none").dropDuplicates(["partition", "offset"]).persist()
+    rows = rows.dropDuplicates(["partition", "offset"]).persist()
     bounds = rows.agg(F.min("offset"), F.max("offset")).first()
-    if bounds[0] is not None:
-        def stored(path, schema):
-            return (read_batches(spark, path, schema)
-                    .filter((F.col("batch_id") < batch_id)
-                            & F.col("offset").between(bounds[0], bounds[1]))
-                    .select("partition", "offset"))
-        seen = stored(f"{base}/tweets", TWEET_SCHEMA).unionByName(
-            stored(f"{base}/quarantine", QUARANTINE_SCHEMA))
-        fresh = rows.join(seen, ["partition", "offset"], "left_anti").persist()
-    else:
-        fresh = rows
+    if bounds[0] is None or not stored:
+        return rows
+    seen = None
+    for path, schema in stored:
+        keys = (read_batches(spark, path, schema)
+                .filter((F.col("batch_id") < batch_id)
+                        & F.col("offset").between(bounds[0], bounds[1]))
+                .select("partition", "offset"))
+        seen = keys if seen is None else seen.unionByName(keys)
+    return rows.join(seen, ["partition", "offset"], "left_anti")
+
+
+def ingest_batch(spark: SparkSession, df: DataFrame, batch_id: int, base: str) -> None:
+    """Store one micro-batch: decodable tweets and quarantined records."""
+    fresh = fresh_records(spark, df.filter(F.col("status") != "none"), batch_id,
+                          [(f"{base}/tweets", TWEET_SCHEMA),
+                           (f"{base}/quarantine", QUARANTINE_SCHEMA)]).persist()
     write_batch(fresh.filter(F.col("status") == "ok").select(*decode.DECODED_COLUMNS),
                 f"{base}/tweets", batch_id)
     write_batch(fresh.filter(F.col("status") == "bad").select(
         "partition", "offset", "record_ts", F.col("value").alias("raw_value")),
         f"{base}/quarantine", batch_id)
     fresh.unpersist()
-    rows.unpersist()
 
 
 TWEET_SCHEMA = ("partition int, offset long, record_ts timestamp, created_at_ms long, "

@@ -15,26 +15,37 @@ from pyspark.sql import functions as F
 
 from crowdtally.operators import charts, rounds, users
 from crowdtally.session import job_folder
+from crowdtally.sources import decode
 from crowdtally.streaming import jobs
 from crowdtally.streaming.source import read_table_stream
 
 MESSAGE_SCHEMA = "partition int, offset long, key string, value string"
 
 
+def feeds_batch(spark: SparkSession, df: DataFrame, batch_id: int, base: str) -> None:
+    tweets = jobs.fresh_records(
+        spark, df.filter((F.col("status") == "ok") & F.col("screen_name").isNotNull()),
+        batch_id, [(f"{base}/user_message", MESSAGE_SCHEMA)]).persist()
+    jobs.write_batch(users.keyed_json(users.user_messages(tweets), "name",
+                                      ["name", "message"]), f"{base}/user_message", batch_id)
+    jobs.write_batch(users.keyed_json(users.user_profiles(tweets), "name",
+                                      ["name", "imgUri", "tweetCount"]),
+                     f"{base}/user_feed", batch_id)
+    tweets.unpersist()
+
+
 def run_feeds(spark: SparkSession, root: str, run_id: str) -> str:
-    """The per-tweet user-message and user-profile outputs, as keyed JSON files."""
+    """The per-tweet user-message and user-profile outputs, as keyed JSON records.
+
+    Both are written from one read of the topic, one folder per micro-batch,
+    with repeated records removed exactly.
+    """
     base = job_folder(spark, "feeds", run_id)
-    tweets = jobs.decoded_stream(read_table_stream(spark, root))
-    messages = users.keyed_json(users.user_messages(tweets), "name", ["name", "message"])
-    profiles = users.keyed_json(users.user_profiles(tweets), "name",
-                                ["name", "imgUri", "tweetCount"])
-    started = []
-    for name, df in (("user_message", messages), ("user_feed", profiles)):
-        started.append(df.writeStream.format("parquet").option("path", f"{base}/{name}")
-                       .option("checkpointLocation", f"{base}/checkpoint_{name}")
-                       .trigger(availableNow=True).start())
-    for q in started:
-        q.awaitTermination()
+    rows = decode.classify_rows(read_table_stream(spark, root))
+    q = (rows.writeStream.foreachBatch(lambda df, bid: feeds_batch(spark, df, bid, base))
+         .option("checkpointLocation", f"{base}/checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
     return base
 
 
@@ -51,8 +62,10 @@ def run_all(spark: SparkSession, root: str, run_id: str | None = None) -> dict[s
     return {
         "sounds": playlists.select("key", "value"),
         "charts": charts.publish_charts(charts.chart_messages(snapshots)).select("key", "value"),
-        "user-message": spark.read.schema(MESSAGE_SCHEMA).parquet(f"{feeds}/user_message"),
-        "user-feed": spark.read.schema(MESSAGE_SCHEMA).parquet(f"{feeds}/user_feed"),
+        "user-message": jobs.read_batches(spark, f"{feeds}/user_message",
+                                          MESSAGE_SCHEMA).drop("batch_id"),
+        "user-feed": jobs.read_batches(spark, f"{feeds}/user_feed",
+                                       MESSAGE_SCHEMA).drop("batch_id"),
         "users": jobs.users_table(spark, users_base).select(
             F.col("name").alias("key"),
             F.to_json(F.struct("name", "imgUri", "tweetCount"), users.JSON_OPTIONS).alias("value")),

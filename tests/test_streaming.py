@@ -235,3 +235,16 @@ def test_count_changelog_stream_ends_at_the_counts(spark, split_root):
     for r in per_user.collect():
         seq = [c for _, c in sorted((x["batch_id"], x["count"]) for x in r["u"])]
         assert seq == sorted(set(seq))
+
+
+def test_feeds_resume_to_the_batch_feeds(spark, split_root):
+    root, parts = split_root
+    run_id = uuid.uuid4().hex
+    _write_parts(root, parts, 2)
+    topologies.run_feeds(spark, root, run_id)
+    _write_parts(root, parts, 4)
+    base = topologies.run_feeds(spark, root, run_id)
+    got = jobs.read_batches(spark, f"{base}/user_message", topologies.MESSAGE_SCHEMA)
+    exp = users.user_message_feed_job(spark, root)
+    assert sorted((r["partition"], r["offset"]) for r in got.collect()) == \
+        sorted((r["partition"], r["offset"]) for r in exp.collect())
