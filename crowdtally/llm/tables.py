@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdtally.session import job_folder
@@ -24,3 +26,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{job_folder(df.sparkSession, name)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def map_file(folder: str, name: str, dtype: str) -> np.ndarray:
+    """A file's integers: mapped into memory if the folder is mounted, else read."""
+    filesystem, path = pafs.FileSystem.from_uri(folder)
+    path = f"{path}/{name}"
+    if filesystem.get_file_info(path).size == 0:
+        return np.zeros(0, dtype)
+    if isinstance(filesystem, pafs.LocalFileSystem):
+        return np.memmap(path, dtype, mode="r")
+    with filesystem.open_input_file(path) as file:
+        return np.frombuffer(file.read(), dtype)

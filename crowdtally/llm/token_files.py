@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from crowdtally.session import job_folder
 
 from .encoding import encoder, word_bpe_path
-from .tables import documents
+from .tables import documents, map_file
 from .words import bounded
 
 SHARD_SCHEMA = "part int, name string, n_docs long, n_tokens long"
@@ -55,23 +55,11 @@ class TokenFiles:
     shards: list[Shard]
 
 
-def _map_file(folder: str, name: str, dtype: str) -> np.ndarray:
-    """A file's integers: mapped into memory if the folder is mounted, else read."""
-    filesystem, path = pafs.FileSystem.from_uri(folder)
-    path = f"{path}/{name}"
-    if filesystem.get_file_info(path).size == 0:
-        return np.zeros(0, dtype)
-    if isinstance(filesystem, pafs.LocalFileSystem):
-        return np.memmap(path, dtype, mode="r")
-    with filesystem.open_input_file(path) as file:
-        return np.frombuffer(file.read(), dtype)
-
-
 def open_shard(files: TokenFiles, shard: Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document ids, offsets and token ids of a shard."""
-    return (_map_file(files.folder, f"{shard.name}.docs", "<i8"),
-            _map_file(files.folder, f"{shard.name}.offsets", "<i8"),
-            _map_file(files.folder, f"{shard.name}.ids", files.dtype))
+    return (map_file(files.folder, f"{shard.name}.docs", "<i8"),
+            map_file(files.folder, f"{shard.name}.offsets", "<i8"),
+            map_file(files.folder, f"{shard.name}.ids", files.dtype))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 1) -> TokenFiles:
