@@ -34,6 +34,7 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Runs of letters, digits and joining marks with four digits or more.
 IDENTIFIER = r"(?<![\w.+@/-])(?=(?:[^\W\d]|[.+@/-])*+(?:\d(?:[^\W\d]|[.+@/-])*+){4})[\w.+@/-]++"
 
+KEY = ["doc_id", "version"]
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -132,17 +133,40 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     overlap base ones. Null and empty texts have none. Repeated rows have equal
     results; other columns are ignored; an empty table gives no rows.
     """
-    entities = stored(find_entities(docs, "doc_id"), "entities")
+    return _find(docs).select("doc_id", "base", "spans")
+
+
+def _find(docs: DataFrame) -> DataFrame:
+    """As above, with ``version``, which tells different texts of one doc_id apart."""
+    entities = stored(find_entities(docs.withColumn("version", F.xxhash64("text")), *KEY), "entities")
     listed = entities.filter(F.size("tokens") > 0).select(
-        "doc_id", "base", F.explode(F.array_distinct("tokens")).alias("t")).select(
-        "doc_id", "t.*", F.exists("base", lambda s: (s.start < F.col("t.end")) & (s.end > F.col("t.start"))).alias("known"))
-    trusted = discover(listed)
-    added = listed.filter("not known").join(trusted, "context").groupBy("doc_id").agg(F.collect_set(F.struct(
+        *KEY, "base", F.explode(F.array_distinct("tokens")).alias("t")).select(
+        *KEY, "t.*", F.exists("base", lambda s: (s.start < F.col("t.end")) & (s.end > F.col("t.start"))).alias("known"))
+    added = listed.filter("not known").join(discover(listed), "context").groupBy(*KEY).agg(F.collect_set(F.struct(
         "start", F.lit(len(KINDS)).alias("kind"), "end")).alias("added"))
-    return entities.join(stored(added, "added"), "doc_id", "left").select("doc_id", "base", F.array_sort(F.concat(
+    return entities.join(stored(added, "added"), KEY, "left").select(*KEY, "base", F.array_sort(F.concat(
         "base", F.coalesce("added", F.expr(f"cast(array() as {SPAN})")))).alias("spans"))
 
 
+def mask_personal_data(docs: DataFrame) -> DataFrame:
+    """``docs`` with the name of its kind, as in ``[EMAIL]``, in place of each entity in ``text``.
+
+    Of entities that overlap, the first gives the name. All rows and columns are kept; null texts stay null.
+    """
+    found = _find(docs).filter(F.size("spans") > 0).dropDuplicates(KEY).select(
+        F.col("doc_id").alias("#id"), F.col("version").alias("#version"), F.col("spans").alias("#spans"))
+    joined = docs.withColumn("#text", F.xxhash64("text")).join(
+        found, (F.col("doc_id") == F.col("#id")) & (F.col("#text") == F.col("#version")), "left")
+    names = F.array(*(F.lit(f"[{kind.upper()}]") for kind in (*KINDS, FOUND_KIND)))
+    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
+    masked = F.aggregate("#spans", start, lambda state, s: F.when(s.start >= state.at, F.struct(
+        s.end.alias("at"), F.concat(state.parts, F.array(
+            F.substring(F.col("text"), state.at + 1, s.start - state.at), F.element_at(names, s.kind + 1))).alias("parts"))).otherwise(
+        F.struct(F.greatest(s.end, state.at).alias("at"), state.parts.alias("parts"))),
+        lambda state: F.concat(F.array_join(state.parts, ""), F.substring(F.col("text"), state.at + 1, F.length("text"))))
+    return joined.select(*(F.coalesce(masked, "text").alias(name) if name == "text" else F.col(f"`{name}`") for name in docs.columns))
+
+
 def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     """Find personal data in all documents: counts by kind, and the places of all."""
     found = find_personal_data(documents(spark, folder))

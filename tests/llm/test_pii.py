@@ -54,3 +54,12 @@ def test_context_finds_unknown_identifiers(spark):
         [(n, t.replace("user", "user10000")) for n, t in known] + more, "doc_id long, text string")).collect()}
     assert [tuple(s) for s in rows[100].spans] == [(18, 4, 28)] and rows[101].spans == []
     assert all(len(rows[n].spans) == len(rows[n].base) == 1 for n, _ in known)
+
+
+def test_masking_keeps_rows_and_columns(spark):
+    rows = [(1, "é a.b@c.example, 1.2.3.4!", "k"), (1, "é a.b@c.example, 1.2.3.4!", "k"), (1, "other", "k"), (2, None, "k"), (3, "1.2.3.4@c.d x", "k")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, version string")
+    masked = pii.mask_personal_data(docs)
+    assert masked.columns == docs.columns
+    assert sorted(map(tuple, masked.collect()), key=str) == sorted(
+        [(1, "é [EMAIL], [IP]!", "k")] * 2 + [(1, "other", "k"), (2, None, "k"), (3, "[EMAIL] x", "k")], key=str)
