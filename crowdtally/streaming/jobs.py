@@ -39,7 +39,6 @@ from crowdtally.session import job_folder
 from crowdtally.streaming.source import read_table_stream
 
 LATENESS = "2 hours"
-DEDUP_DELAY = LATENESS
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -64,14 +63,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def decoded_stream(stream: DataFrame) -> DataFrame:
     """Decoded tweets of a topic stream, bad records skipped.
 
-    Repeated rows of one record share their record time, so they are
-    removed with a watermark on the (repaired) record time.
+    Repeated rows are removed exactly, by their place in the log. No time
+    limit applies: after a restart one log partition may be read hours
+    ahead of another, and none of its records may be lost. The places seen
+    are kept in the state store, on disk.
     """
     rows = decode.barrier(decode.classify_rows(stream))
-    ok = rows.filter(F.col("status") == "ok").withColumn(
-        "arrival", timecols.normalized_record_time(F.col("record_ts")))
-    return (ok.withWatermark("arrival", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["partition", "offset"]))
+    return rows.filter(F.col("status") == "ok").dropDuplicates(["partition", "offset"])
 
 
 def vote_stream(spark: SparkSession, root: str, stream: DataFrame | None = None) -> DataFrame:
@@ -198,6 +196,16 @@ def final_charts(parts: DataFrame, after_ms: int | None, upto_ms: int) -> DataFr
                     F.col("category").alias("sound"), F.col("count").cast("long")))
 
 
+def reached_watermark(spark: SparkSession, checkpoint: str) -> int | None:
+    """The newest watermark of a stream in epoch milliseconds, from its checkpoint.
+
+    A start without new input reports no progress, yet an earlier run may
+    have been stopped before it wrote the charts its parts allow.
+    """
+    log = spark.read.text(f"{checkpoint}/offsets")
+    return log.agg(F.max(F.get_json_object("value", "$.batchWatermarkMs").cast("long"))).first()[0]
+
+
 def run_chart_snapshots(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Maintain complete per-tick charts, each tick written once when final."""
     base = job_folder(spark, "chart_snapshots", run_id)
@@ -205,12 +213,10 @@ def run_chart_snapshots(spark: SparkSession, root: str, run_id: str | None = Non
          .format("parquet").option("path", f"{base}/parts")
          .option("checkpointLocation", f"{base}/checkpoint")
          .trigger(availableNow=True).start())
-    progress = _run(q)
-    watermark = (progress.get("eventTime") or {}).get("watermark")
+    _run(q)
+    wm_ms = reached_watermark(spark, f"{base}/checkpoint")
     charts_path = f"{base}/charts"
-    if watermark:
-        wm_ms = spark.createDataFrame([(watermark,)], "w string").select(
-            timecols.ts_to_ms(F.to_timestamp("w"))).first()[0]
+    if wm_ms:
         done = read_batches(spark, charts_path, CHART_SCHEMA)
         last = done.agg(F.max("batch_id"), timecols.ts_to_ms(F.max("tick"))).first()
         after = last[1]

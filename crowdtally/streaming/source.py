@@ -10,8 +10,6 @@ inferred.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdtally.sources import tables
@@ -19,14 +17,21 @@ from crowdtally.sources import tables
 
 def read_topic_files(spark: SparkSession, path: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the envelope rows of a stored topic (a Parquet folder or file)."""
+    """Stream the envelope rows of a stored topic (a Parquet folder or file).
+
+    The path is looked up where Spark will read it, which need not be the
+    driver's disk. A missing topic is an error, not an empty stream.
+    """
     reader = spark.readStream.schema(tables.ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path) or "://" in path:
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(location):
+        raise FileNotFoundError(f"no topic at {path}")
+    if files.getFileStatus(location).isDirectory():
         return reader.parquet(path)
-    folder, name = os.path.split(path)
-    return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.option("pathGlobFilter", location.getName()).parquet(location.getParent().toString())
 
 
 def read_table_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtally.functions import timecols
 from crowdtally.plans import sql_analytics as sqla
 from crowdtally.session import job_folder
 from crowdtally.sources import decode
@@ -26,11 +25,8 @@ COUNT_SCHEMA = "ScreenName string, Count long"
 
 def clean_stream(stream: DataFrame) -> DataFrame:
     rows = decode.barrier(sqla.raw_rows(stream))
-    kept = (rows.filter(F.col("status") == "ok")
-            .withColumn("arrival", timecols.normalized_record_time(F.col("record_ts")))
-            .withWatermark("arrival", jobs.DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["partition", "offset"]))
-    return sqla.clean_stream_internal(kept.drop("status", "arrival"))
+    kept = rows.filter(F.col("status") == "ok").dropDuplicates(["partition", "offset"])
+    return sqla.clean_stream_internal(kept.drop("status"))
 
 
 def run_sql_tables(spark: SparkSession, root: str, run_id: str | None = None

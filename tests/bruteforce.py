@@ -295,17 +295,28 @@ def raw_stream(rows):
         if not ok:
             continue
 
-        def as_text(x):
-            if x is None or isinstance(x, str):
-                return x
-            return json.dumps(x, ensure_ascii=False, separators=(",", ":"))
+        def as_text(name):
+            x = obj.get(name)
+            return x if x is None or isinstance(x, str) else written(text, name)
 
         out[key] = {"CreatedAt": _num(obj.get("CreatedAt")), "Id": _num(obj.get("Id")),
-                    "Text": as_text(obj.get("Text")), "User": as_text(obj.get("User")),
+                    "Text": as_text("Text"), "User": as_text("User"),
                     "record_ts": r["timestamp"]}
     return out
 
 
+def written(text, name):
+    """The JSON text of a member of the payload's object, character by character."""
+    decoder, space = json.JSONDecoder(strict=False), re.compile(r"[\s,:]*")
+    at = text.index("{") + 1
+    while True:
+        key, end = decoder.raw_decode(text, space.match(text, at).end())
+        start = space.match(text, end).end()
+        at = decoder.raw_decode(text, start)[1]
+        if key == name:
+            return text[start:at]
+
+
 def author_field(user_text, name):
     if user_text is None:
         return None

@@ -248,3 +248,40 @@ def test_feeds_resume_to_the_batch_feeds(spark, split_root):
     exp = users.user_message_feed_job(spark, root)
     assert sorted((r["partition"], r["offset"]) for r in got.collect()) == \
         sorted((r["partition"], r["offset"]) for r in exp.collect())
+
+
+def test_users_lose_nothing_when_a_log_partition_comes_late(spark, scratch_dir):
+    import pyarrow.compute as pc
+    root = os.path.join(scratch_dir, f"tables-{uuid.uuid4().hex}")
+    topic = os.path.join(root, "tweet_log.parquet")
+    os.makedirs(topic)
+    log = pq.read_table(os.path.join(data_dir("sf0.001"), "tweet_log.parquet"))
+    run_id = uuid.uuid4().hex
+    pq.write_table(log.filter(pc.greater(log["partition"], 0)), os.path.join(topic, "a.parquet"))
+    jobs.run_users(spark, root, run_id)
+    pq.write_table(log.filter(pc.equal(log["partition"], 0)), os.path.join(topic, "b.parquet"))
+    base = jobs.run_users(spark, root, run_id)
+    count = lambda df: {r["name"]: r["tweetCount"] for r in df.collect()}
+    assert count(jobs.users_table(spark, base)) == count(users.user_activity_feed_job(spark, root))
+
+
+def test_charts_stopped_before_writing_are_finished_on_the_next_start(spark, split_root, monkeypatch):
+    root, parts = split_root
+    _write_parts(root, parts, 4)
+    run_id = uuid.uuid4().hex
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "write_batch", stop)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.run_chart_snapshots(spark, root, run_id)
+    resumed = jobs.run_chart_snapshots(spark, root, run_id)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, jobs.run_chart_snapshots(spark, root).collect()))
+    assert resumed.count() > 0
+
+
+def test_missing_topic_is_an_error(spark, scratch_dir):
+    with pytest.raises(FileNotFoundError):
+        jobs.read_table_stream(spark, os.path.join(scratch_dir, "nowhere"))

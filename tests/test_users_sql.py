@@ -98,12 +98,8 @@ def test_raw_and_clean_streams(spark, table_dir):
     assert set(raw) == set(exp)
     for k, e in exp.items():
         r = raw[k]
-        assert (r["CreatedAt"], r["Id"], r["Text"]) == (e["CreatedAt"], e["Id"], e["Text"]), k
-        if e["User"] is None or r["User"] is None:
-            assert r["User"] == e["User"]
-        else:
-            assert json.loads(r["User"]) == json.loads(e["User"]) if e["User"][:1] in "{[" \
-                else r["User"] == e["User"]
+        assert (r["CreatedAt"], r["Id"], r["Text"], r["User"]) == \
+            (e["CreatedAt"], e["Id"], e["Text"], e["User"]), k
     clean = {(r["partition"], r["offset"]): r for r in
              sqla.sql_clean_stream_job(spark, table_dir).collect()}
     for k, e in exp.items():
@@ -115,6 +111,18 @@ def test_raw_and_clean_streams(spark, table_dir):
                 f"{e['CreatedAt'] % 1000:03d}"
 
 
+def test_raw_values_are_as_written(spark):
+    # Payloads made up for the test.
+    payloads = [r'{"Id": 1, "Place": {"User": 3}, "User": { "Name":"\ud83c\udfb5", "x": [1.50, "}"] } , "Text": 1.50}',
+                r'{"Text":"{ \"a\" }","User":"{ 1 }"}', '{"User": null, "Text": [ 1,  2 ]}']
+    log = spark.createDataFrame([(0, n, p.encode()) for n, p in enumerate(payloads)],
+                                "partition int, offset long, value binary").selectExpr(
+        "*", "cast(null as binary) as key", "timestamp'2026-06-12 18:00:00' as timestamp")
+    got = {r["offset"]: (r["User"], r["Text"]) for r in sqla.raw_stream(log).collect()}
+    assert got == {0: (r'{ "Name":"\ud83c\udfb5", "x": [1.50, "}"] }', "1.50"),
+                   1: ("{ 1 }", '{ "a" }'), 2: (None, "[ 1,  2 ]")}
+
+
 def test_fans(spark, table_dir):
     raw = bf.raw_stream(read_rows(table_dir, "tweet_log"))
     got = {r["ScreenName"]: (r["TotalCount"], r["MelodyCount"])
