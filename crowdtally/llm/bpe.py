@@ -32,6 +32,8 @@ from .words import bounded, split_words, take_ragged
 LEXICON_WORDS = 50_000
 LEXICON_WORD_BYTES = 100
 LONG_WORD = 500
+# Text encoded at a time: its tokens are held as numbers, as digits and as text.
+TEXT_BYTES = 8 * 1024 * 1024
 NO_RANK = np.int64(1) << 40
 ARC = np.dtype([("key", "<i8"), ("target", "<i4"), ("out", "<i4"), ("size", "<i4")])
 FINAL = np.dtype([("out", "<i4"), ("size", "<i4")])
@@ -299,7 +301,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, lexicon: str) -> Dat
         own = _encoders.get((tokenizer_path, lexicon)) or _encoders.setdefault(
             (tokenizer_path, lexicon), LexiconEncoder(tokenizer_path, lexicon))
         numbers = pa.array(map(str, range(len(own.tokens))), pa.string())
-        for batch in bounded(batches):
+        for batch in bounded(batches, limit=TEXT_BYTES):
             starts, ids = own.encode(batch["text"])
             listed = pa.ListArray.from_arrays(starts.astype(np.int32), numbers.take(pa.array(ids)))
             yield pa.RecordBatch.from_pydict({
