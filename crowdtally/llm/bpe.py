@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from crowdtally.session import job_folder
 
 from .encoding import TextEncoder, word_bpe_path
-from .tables import documents, map_file
+from .tables import documents, map_file, stored
 from .words import bounded, split_words, take_ragged
 
 LEXICON_WORDS = 50_000
@@ -273,13 +273,26 @@ def count_words(docs: DataFrame) -> DataFrame:
         count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(docs: DataFrame, size: int) -> DataFrame:
+    """The most frequent words of all documents, ``size`` at most; words of about equal frequency are in or out together."""
+    counts = stored(count_words(docs).filter(f"n > 1 and octet_length(word) between 1 and {LEXICON_WORD_BYTES}"), "words")
+    # Steps of a twentieth of a doubling, so there are few of them however large the counts.
+    step = F.floor(F.log2("n") * 20)
+    taken, least = 0, None
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        taken += row["count"]
+        if taken > size:
+            break
+        least = row["step"]
+    return counts.filter(step >= F.lit(least)).select("word")
+
+
 def build_lexicon(docs: DataFrame, tokenizer_path: str, folder: str, size: int = LEXICON_WORDS) -> None:
-    """Compile the ``size`` most frequent words of all documents, with their ids, into ``folder``.
+    """Compile up to ``size`` of the most frequent words of all documents, with their ids, into ``folder``.
 
     Size bounds what comes to the driver. Other words are encoded as exactly, only slower.
     """
-    words = [row.word for row in count_words(docs).filter(
-        f"n > 1 and octet_length(word) between 1 and {LEXICON_WORD_BYTES}").orderBy(F.desc("n"), "word").limit(size).collect()]
+    words = [row.word for row in frequent_words(docs, size).collect()]
     starts, ids = LexiconEncoder(tokenizer_path)._encode_words(words)
     compile_lexicon({word.encode(): tuple(ids[a:b].tolist()) for word, a, b in zip(words, starts[:-1], starts[1:])}, folder)
 
