@@ -19,20 +19,23 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     return moved.selectExpr("b as a", "least as b").unionByName(least.selectExpr("a", "least as b")).filter("a > b")
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node is either the smallest of its component or linked to that one alone."""
+    ends = links.selectExpr("a as node", "1 as up", "0 as down").unionByName(
+        links.selectExpr("b as node", "0 as up", "1 as down"))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up + down > 1").count() == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """Columns node and component, the smallest node reachable, for every node of links (a, b).
 
-    Alternates the two star operations until the links no longer change. Each
-    keeps the number of links, so a node with very many neighbours stays a
-    table of rows; no neighbourhood is gathered. The order of a and b, repeated
-    links and links of a node to itself have no effect.
+    Alternates the two star operations until all links lead straight to the
+    smallest node. Each keeps the number of links, so a node with very many
+    neighbours stays a table of rows; no neighbourhood is gathered. The order
+    of a and b, repeated links and links of a node to itself have no effect.
     """
     links = stored(links.selectExpr("greatest(a, b) as a", "least(a, b) as b").filter("a > b").distinct(), "links")
-    state = None
-    while True:
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return links.selectExpr("a as node", "b as component").unionByName(
-                links.selectExpr("b as node", "b as component").distinct())
-        state = now
+    while not _settled(links):
         links = stored(_star(_star(links, True).distinct(), False).distinct(), "links")
+    return links.selectExpr("a as node", "b as component").unionByName(
+        links.selectExpr("b as node", "b as component").distinct())

@@ -19,7 +19,6 @@ Steps of the search:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -215,6 +214,13 @@ def _links_between_groups(labelled: DataFrame, sketches: DataFrame, sets: DataFr
     return blocks.groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long").distinct()
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Labels (doc_id, label) after groups with a link (a, b) between them have become one."""
+    groups = components(_both(links, labels, "label").selectExpr("label_a as a", "label_b as b"))
+    return stored(labels.join(groups.withColumnRenamed("node", "label"), "label", "left").select(
+        "doc_id", F.coalesce("component", "label").alias("label")), "labels")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
@@ -237,15 +243,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(_sets(docs.join(candidates, "doc_id", "left_semi")), "sets")
     sketches = classes.select("doc_id", "n_shingles", "bands")
 
-    links, labels = [], candidates.withColumn("label", F.col("doc_id"))
-
-    def label() -> DataFrame:
-        """Label documents by the components of all links so far."""
-        groups = components(reduce(DataFrame.unionByName, links)).withColumnsRenamed(
-            {"node": "doc_id", "component": "label"})
-        alone = candidates.join(groups, "doc_id", "left_anti").withColumn("label", F.col("doc_id"))
-        return stored(groups.unionByName(alone), "labels")
-
+    labels = candidates.withColumn("label", F.col("doc_id"))
     for turn in range(STAR_ROUNDS):
         # Of each bucket with several groups, link everyone with one member.
         labelled = members.join(labels, "doc_id")
@@ -255,11 +253,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         centres = stored(centres.selectExpr("bucket", "centre.doc_id as b", "centre.label as label_b"), "centres")
         pairs = labelled.join(centres, "bucket").filter("label != label_b").select(F.col("doc_id").alias("a"), "b")
         likely = stored(_likely(_both(pairs.distinct(), sketches, "bands", "n_shingles")), "pairs")
-        links.append(stored(_confirmed(likely, sets), "links"))
-        labels = label()
-
-    links.append(stored(_links_between_groups(members.join(labels, "doc_id"), sketches, sets), "links"))
-    labels = label()
+        labels = _merged(labels, _confirmed(likely, sets))
+    labels = _merged(labels, _links_between_groups(members.join(labels, "doc_id"), sketches, sets))
 
     reached = stored(classes.select("fingerprint", "doc_id").join(labels, "doc_id", "left").select(
         "fingerprint", F.coalesce("label", "doc_id").alias("component_id")), "reached")
