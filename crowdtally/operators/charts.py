@@ -87,8 +87,7 @@ def category_counts_map(vote_rows: DataFrame, reset_ms: int = timecols.RESET_MS)
 # Jobs over the table folder ------------------------------------------------
 
 def _votes(spark: SparkSession, root: str) -> DataFrame:
-    i = V.load_inputs(spark, root)
-    return V.votes(V.classify(i.tweets, i.categories))
+    return V.load_votes(spark, root, "created_at_ms")
 
 
 def chart_snapshots_job(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from crowdtally.functions import timecols
 from crowdtally.functions.rotation import DEFAULT_SEED, clip_number, clip_path
 from crowdtally.functions.text import mentions_keyword
 from crowdtally.operators import votes as V
-from crowdtally.sources.catalog import catalog_for_join
+from crowdtally.sources import tables
 
 TOP_K = 5
 PLAYLIST_KEY = "TOPS"
@@ -110,19 +110,16 @@ def category_history(counts: DataFrame, category: str, start: dt.datetime,
 
 # Jobs over the table folder ------------------------------------------------
 
-def _votes(spark: SparkSession, root: str):
-    i = V.load_inputs(spark, root)
-    return i, V.votes(V.classify(i.tweets, i.categories))
+def _votes(spark: SparkSession, root: str) -> DataFrame:
+    return V.load_votes(spark, root, "created_at_ms")
 
 
 def round_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    _, v = _votes(spark, root)
-    return round_counts(v)
+    return round_counts(_votes(spark, root))
 
 
 def round_winners_job(spark: SparkSession, root: str) -> DataFrame:
-    _, v = _votes(spark, root)
-    return round_winners(round_counts(v))
+    return round_winners(round_counts(_votes(spark, root)))
 
 
 def tracked_round_winners_job(spark: SparkSession, root: str, keywords=None) -> DataFrame:
@@ -134,9 +131,10 @@ def tracked_round_winners_job(spark: SparkSession, root: str, keywords=None) ->
 
 
 def clip_rotation_job(spark: SparkSession, root: str, seed: str = DEFAULT_SEED) -> DataFrame:
-    i, v = _votes(spark, root)
-    return clip_rotation(round_winners(round_counts(v)),
-                         catalog_for_join(i.catalog, i.categories), seed)
+    catalog, categories = V.voting_catalog(spark, root)
+    v = V.log_votes(tables.tweet_log(spark, root), categories, "created_at_ms")
+    # The catalog's size was checked when its categories were loaded.
+    return clip_rotation(round_winners(round_counts(v)), F.broadcast(catalog), seed)
 
 
 def playlist_rounds_job(spark: SparkSession, root: str, seed: str = DEFAULT_SEED) -> DataFrame:
@@ -146,13 +144,11 @@ def playlist_rounds_job(spark: SparkSession, root: str, seed: str = DEFAULT_SEED
 def open_round_top_job(spark: SparkSession, root: str,
                        as_of: dt.datetime = dt.datetime(2026, 6, 12, 21, 7, 45,
                                                         tzinfo=dt.timezone.utc)) -> DataFrame:
-    _, v = _votes(spark, root)
-    return open_round_top(v, as_of)
+    return open_round_top(_votes(spark, root), as_of)
 
 
 def category_history_job(spark: SparkSession, root: str, category: str = "drum",
                          start: dt.datetime = dt.datetime(2026, 6, 12, 18, tzinfo=dt.timezone.utc),
                          end: dt.datetime = dt.datetime(2026, 6, 12, 20, tzinfo=dt.timezone.utc)
                          ) -> DataFrame:
-    _, v = _votes(spark, root)
-    return category_history(round_counts(v), category, start, end)
+    return category_history(round_counts(_votes(spark, root)), category, start, end)

@@ -36,9 +36,14 @@ def load_inputs(spark: SparkSession, root: str, tweets: DataFrame | None = None)
     """
     if tweets is None:
         tweets = decode.decode_skip_corrupt(tables.tweet_log(spark, root))
+    return Inputs(tweets, *voting_catalog(spark, root))
+
+
+def voting_catalog(spark: SparkSession, root: str) -> tuple[DataFrame, list[Category]]:
+    """The catalog of a table folder, as a table and in match order."""
     catalog = category_catalog(tables.clip_files(spark, root),
                                tables.category_order(spark, root))
-    return Inputs(tweets, catalog, load_catalog(catalog))
+    return catalog, load_catalog(catalog)
 
 
 def classify(tweets: DataFrame, categories: list[Category]) -> DataFrame:
@@ -52,6 +57,20 @@ def votes(classified: DataFrame) -> DataFrame:
             .select("partition", "offset", "created_at_ms", "screen_name", "category"))
 
 
+def log_votes(log: DataFrame, categories: list[Category], *columns: str) -> DataFrame:
+    """The votes of a raw log, one per record: its place, category and the given columns.
+
+    Each text is reduced to its category before repeated rows are removed, so
+    no texts are shuffled. The barriers keep the filters above the parse and
+    the classification, which then run once a row.
+    """
+    needed = ["partition", "offset", *columns]
+    rows = decode.barrier(decode.classify_rows(log).select("status", "text", *needed))
+    named = decode.barrier(classify(rows.filter(F.col("status") == "ok"), categories)
+                           .select("category", *needed))
+    return named.filter(F.lower(F.col("category")) != F.lit(UNKNOWN)).distinct()
+
+
 def votes_per_category(vote_rows: DataFrame) -> DataFrame:
     """All-time votes per category (partial counts before the shuffle)."""
     return vote_rows.groupBy("category").agg(F.count(F.lit(1)).alias("votes"))
@@ -59,15 +78,20 @@ def votes_per_category(vote_rows: DataFrame) -> DataFrame:
 
 # Jobs over the table folder ------------------------------------------------
 
+def load_votes(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The votes of a table folder, with the given columns of their tweets."""
+    return log_votes(tables.tweet_log(spark, root), voting_catalog(spark, root)[1], *columns)
+
+
 def classify_tweets_job(spark: SparkSession, root: str) -> DataFrame:
     i = load_inputs(spark, root)
     return classify(i.tweets, i.categories).select("partition", "offset", "category")
 
 
 def votes_job(spark: SparkSession, root: str) -> DataFrame:
-    i = load_inputs(spark, root)
-    return votes(classify(i.tweets, i.categories))
+    return load_votes(spark, root, "created_at_ms", "screen_name").select(
+        "partition", "offset", "created_at_ms", "screen_name", "category")
 
 
 def votes_per_category_job(spark: SparkSession, root: str) -> DataFrame:
-    return votes_per_category(votes_job(spark, root))
+    return votes_per_category(load_votes(spark, root))

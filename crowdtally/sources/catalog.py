@@ -70,10 +70,3 @@ def load_catalog(catalog: DataFrame) -> list[Category]:
             f"catalog has more than {MAX_INLINE_CATEGORIES} categories; "
             "too large to inline into the classification expression")
     return match_order([Category(r["category"], r["n_clips"], r["priority"]) for r in rows])
-
-
-def catalog_for_join(catalog: DataFrame, categories: list[Category]) -> DataFrame:
-    """The catalog as a join side, broadcast because its size was checked."""
-    if len(categories) <= MAX_INLINE_CATEGORIES:
-        return F.broadcast(catalog)
-    return catalog

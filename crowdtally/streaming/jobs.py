@@ -25,9 +25,13 @@ stopped job resumes where it left off without loss or repeats:
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from crowdtally.functions import timecols
 from crowdtally.functions.rotation import DEFAULT_SEED, clip_number
@@ -233,9 +237,10 @@ def run_chart_snapshots(spark: SparkSession, root: str, run_id: str | None = Non
 
 # Ingest and users ----------------------------------------------------------
 
+@contextmanager
 def fresh_records(spark: SparkSession, rows: DataFrame, batch_id: int,
-                  stored: list[tuple[str, str]]) -> DataFrame:
-    """The records of one micro-batch not yet written by an earlier batch.
+                  stored: list[tuple[str, str]]) -> Iterator[DataFrame]:
+    """The records of one micro-batch not yet written by an earlier batch, cached while in use.
 
     Repeated rows are removed exactly, with no lateness rule: inside the
     batch by (partition, offset), and against the keys already stored in
@@ -244,30 +249,32 @@ def fresh_records(spark: SparkSession, rows: DataFrame, batch_id: int,
     replayed batch ignores its own earlier attempt.
     """
     rows = rows.dropDuplicates(["partition", "offset"]).persist()
-    bounds = rows.agg(F.min("offset"), F.max("offset")).first()
-    if bounds[0] is None or not stored:
-        return rows
-    seen = None
-    for path, schema in stored:
-        keys = (read_batches(spark, path, schema)
-                .filter((F.col("batch_id") < batch_id)
-                        & F.col("offset").between(bounds[0], bounds[1]))
-                .select("partition", "offset"))
-        seen = keys if seen is None else seen.unionByName(keys)
-    return rows.join(seen, ["partition", "offset"], "left_anti")
+    fresh = rows
+    try:
+        low, high = rows.agg(F.min("offset"), F.max("offset")).first()
+        if low is not None:
+            for path, schema in stored:
+                keys = (read_batches(spark, path, schema)
+                        .filter((F.col("batch_id") < batch_id) & F.col("offset").between(low, high))
+                        .select("partition", "offset"))
+                fresh = fresh.join(keys, ["partition", "offset"], "left_anti")
+            fresh = fresh.persist()
+        yield fresh
+    finally:
+        fresh.unpersist()
+        rows.unpersist()
 
 
 def ingest_batch(spark: SparkSession, df: DataFrame, batch_id: int, base: str) -> None:
     """Store one micro-batch: decodable tweets and quarantined records."""
-    fresh = fresh_records(spark, df.filter(F.col("status") != "none"), batch_id,
-                          [(f"{base}/tweets", TWEET_SCHEMA),
-                           (f"{base}/quarantine", QUARANTINE_SCHEMA)]).persist()
-    write_batch(fresh.filter(F.col("status") == "ok").select(*decode.DECODED_COLUMNS),
-                f"{base}/tweets", batch_id)
-    write_batch(fresh.filter(F.col("status") == "bad").select(
-        "partition", "offset", "record_ts", F.col("value").alias("raw_value")),
-        f"{base}/quarantine", batch_id)
-    fresh.unpersist()
+    with fresh_records(spark, df.filter(F.col("status") != "none"), batch_id,
+                       [(f"{base}/tweets", TWEET_SCHEMA),
+                        (f"{base}/quarantine", QUARANTINE_SCHEMA)]) as fresh:
+        write_batch(fresh.filter(F.col("status") == "ok").select(*decode.DECODED_COLUMNS),
+                    f"{base}/tweets", batch_id)
+        write_batch(fresh.filter(F.col("status") == "bad").select(
+            "partition", "offset", "record_ts", F.col("value").alias("raw_value")),
+            f"{base}/quarantine", batch_id)
 
 
 TWEET_SCHEMA = ("partition int, offset long, record_ts timestamp, created_at_ms long, "
@@ -341,28 +348,32 @@ def read_state_job(spark: SparkSession, root: str) -> DataFrame:
 CHANGELOG_SCHEMA = "name string, count long, committed_at timestamp"
 
 
-def run_count_changelog(spark: SparkSession, root: str, run_id: str | None = None,
-                        interval: str | None = None) -> DataFrame:
-    """The per-user count table as its stream of updates.
+def start_count_changelog(spark: SparkSession, root: str, run_id: str, **trigger) -> StreamingQuery:
+    """Start the per-user count table as its stream of updates; the caller stops it.
 
     The count is an update-mode aggregation; every trigger commits one
-    update per user whose count changed since the last commit. With an
-    ``interval`` (for example "5 seconds") the job runs live on that
-    processing-time trigger until stopped; without one it processes the
-    available input and returns. The updates table holds one folder per
-    commit.
+    update per user whose count changed since the last commit. ``trigger``
+    is what Spark's ``trigger`` takes, for example ``processingTime="5 seconds"``.
     """
     base = job_folder(spark, "count_changelog", run_id)
     tweets = decoded_stream(read_table_stream(spark, root))
     counts = (users.authored(tweets).groupBy(F.col("screen_name").alias("name"))
               .agg(F.count(F.lit(1)).alias("count")))
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: write_batch(
-                  df.withColumn("committed_at", F.current_timestamp()),
-                  f"{base}/updates", bid))
-              .option("checkpointLocation", f"{base}/checkpoint"))
-    if interval:
-        writer.trigger(processingTime=interval).start()
-        return read_batches(spark, f"{base}/updates", CHANGELOG_SCHEMA)
-    _run(writer.trigger(availableNow=True).start())
-    return read_batches(spark, f"{base}/updates", CHANGELOG_SCHEMA)
+    return (counts.writeStream.outputMode("update")
+            .foreachBatch(lambda df, bid: write_batch(
+                df.withColumn("committed_at", F.current_timestamp()),
+                f"{base}/updates", bid))
+            .option("checkpointLocation", f"{base}/checkpoint")
+            .trigger(**trigger).start())
+
+
+def count_updates(spark: SparkSession, run_id: str) -> DataFrame:
+    """The updates committed so far, also while the job runs; one folder per commit."""
+    return read_batches(spark, f"{job_folder(spark, 'count_changelog', run_id)}/updates", CHANGELOG_SCHEMA)
+
+
+def run_count_changelog(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Process the available input and return all updates."""
+    run_id = run_id or uuid.uuid4().hex
+    _run(start_count_changelog(spark, root, run_id, availableNow=True))
+    return count_updates(spark, run_id)

@@ -23,15 +23,14 @@ MESSAGE_SCHEMA = "partition int, offset long, key string, value string"
 
 
 def feeds_batch(spark: SparkSession, df: DataFrame, batch_id: int, base: str) -> None:
-    tweets = jobs.fresh_records(
-        spark, df.filter((F.col("status") == "ok") & F.col("screen_name").isNotNull()),
-        batch_id, [(f"{base}/user_message", MESSAGE_SCHEMA)]).persist()
-    jobs.write_batch(users.keyed_json(users.user_messages(tweets), "name",
-                                      ["name", "message"]), f"{base}/user_message", batch_id)
-    jobs.write_batch(users.keyed_json(users.user_profiles(tweets), "name",
-                                      ["name", "imgUri", "tweetCount"]),
-                     f"{base}/user_feed", batch_id)
-    tweets.unpersist()
+    with jobs.fresh_records(
+            spark, df.filter((F.col("status") == "ok") & F.col("screen_name").isNotNull()),
+            batch_id, [(f"{base}/user_message", MESSAGE_SCHEMA)]) as tweets:
+        jobs.write_batch(users.keyed_json(users.user_messages(tweets), "name",
+                                          ["name", "message"]), f"{base}/user_message", batch_id)
+        jobs.write_batch(users.keyed_json(users.user_profiles(tweets), "name",
+                                          ["name", "imgUri", "tweetCount"]),
+                         f"{base}/user_feed", batch_id)
 
 
 def run_feeds(spark: SparkSession, root: str, run_id: str) -> str:

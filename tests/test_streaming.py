@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from crowdtally.operators import audit, charts, rounds, users
+from crowdtally.operators import audit, charts, rounds, users, votes
 from crowdtally.sources import decode, tables
 from crowdtally.streaming import jobs, topologies
 
@@ -57,7 +57,7 @@ def _write_parts(root, parts, upto):
 
 
 def _batch_votes(spark, root):
-    return rounds._votes(spark, root)[1]
+    return votes.load_votes(spark, root, "created_at_ms")
 
 
 def test_round_counts_and_winners_across_restart(spark, split_root):
@@ -237,6 +237,31 @@ def test_count_changelog_stream_ends_at_the_counts(spark, split_root):
         assert seq == sorted(set(seq))
 
 
+def test_count_changelog_is_read_while_it_runs_and_resumes(spark, split_root):
+    root, parts = split_root
+    run_id = uuid.uuid4().hex
+    _write_parts(root, parts, 2)
+    live = jobs.start_count_changelog(spark, root, run_id, processingTime="1 second")
+    try:
+        live.processAllAvailable()
+        early = jobs.count_updates(spark, run_id).groupBy("name").agg(F.max("count").alias("c"))
+        assert live.isActive and early.count() > 0
+    finally:
+        live.stop()
+    _write_parts(root, parts, 4)
+    last = {r["name"]: r["c"] for r in jobs.run_count_changelog(spark, root, run_id)
+            .groupBy("name").agg(F.max("count").alias("c")).collect()}
+    assert last == {r["name"]: r["tweetCount"] for r in users.user_activity_feed_job(spark, root).collect()}
+
+
+def test_ingest_releases_its_cached_batches(spark, split_root):
+    root, parts = split_root
+    _write_parts(root, parts, 1)
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
+    jobs.run_ingest(spark, root)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= held
+
+
 def test_feeds_resume_to_the_batch_feeds(spark, split_root):
     root, parts = split_root
     run_id = uuid.uuid4().hex

@@ -59,6 +59,17 @@ def test_votes_and_counts(spark, table_dir, expected):
     assert rc == dict(expected["counts"])
 
 
+def test_votes_of_the_raw_log(spark, table_dir, expected):
+    got = sorted((r["partition"], r["offset"], r["category"]) for r in votes.votes_job(spark, table_dir).collect())
+    assert got == sorted((t["partition"], t["offset"], t["category"]) for t in expected["votes"])
+
+
+def test_no_texts_are_shuffled_for_votes(spark, table_dir):
+    plan = votes.votes_per_category_job(spark, table_dir)._jdf.queryExecution().executedPlan()
+    above = plan.toString().split("Generate inline")[0]
+    assert "Exchange" in above and "text" not in above
+
+
 def test_winners_rotation_playlists(spark, table_dir, expected):
     win = rounds.round_winners_job(spark, table_dir).collect()
     assert sorted((_ms(r["round_start"]), r["rank"], r["category"], r["votes"]) for r in win) \
