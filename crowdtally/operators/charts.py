@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crowdtally.functions import timecols
 from crowdtally.operators import votes as V
+from crowdtally.streaming.sinks import publish_rows
 
 CHART_KEY = "CHARTS"
 TOP_K = 5
@@ -95,7 +96,8 @@ def chart_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chart_feed_job(spark: SparkSession, root: str) -> DataFrame:
-    return chart_messages(chart_snapshots(_votes(spark, root)))
+    """Publish every tick's chart."""
+    return publish_rows(chart_messages(chart_snapshots(_votes(spark, root))), F.lit(CHART_KEY), ["charts"], "charts")
 
 
 def chart_ranks_job(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,7 @@ from crowdtally.functions.rotation import DEFAULT_SEED, clip_number, clip_path
 from crowdtally.functions.text import mentions_keyword
 from crowdtally.operators import votes as V
 from crowdtally.sources import tables
+from crowdtally.streaming.sinks import publish_rows
 
 TOP_K = 5
 PLAYLIST_KEY = "TOPS"
@@ -138,7 +139,8 @@ def clip_rotation_job(spark: SparkSession, root: str, seed: str = DEFAULT_SEED)
 
 
 def playlist_rounds_job(spark: SparkSession, root: str, seed: str = DEFAULT_SEED) -> DataFrame:
-    return playlists(clip_rotation_job(spark, root, seed))
+    """Publish every round's playlist."""
+    return publish_rows(playlists(clip_rotation_job(spark, root, seed)), F.lit(PLAYLIST_KEY), ["sounds"], "sounds")
 
 
 def open_round_top_job(spark: SparkSession, root: str,

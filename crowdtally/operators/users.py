@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from crowdtally.functions import timecols
 from crowdtally.sources import decode, tables
-
-JSON_OPTIONS = {"ignoreNullFields": "false"}
+from crowdtally.streaming.sinks import JSON_OPTIONS, publish_rows
 
 
 def order_key() -> Column:
@@ -150,15 +149,18 @@ def _tweets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_message_feed_job(spark, root):
-    return user_messages(_tweets(spark, root))
+    """Publish every tweet's author and text under the screen name."""
+    return publish_rows(user_messages(_tweets(spark, root)), F.col("name"), ["name", "message"], "user-message")
 
 
 def user_profile_feed_job(spark, root):
-    return user_profiles(_tweets(spark, root))
+    """Publish every tweet's author profile under the screen name."""
+    return publish_rows(user_profiles(_tweets(spark, root)), F.col("name"), ["name", "imgUri", "tweetCount"], "user-feed")
 
 
 def user_activity_feed_job(spark, root):
-    return user_activity(_tweets(spark, root))
+    """Publish every user's count and latest image under the screen name."""
+    return publish_rows(user_activity(_tweets(spark, root)), F.col("name"), ["name", "imgUri", "tweetCount"], "users")
 
 
 def user_directory_job(spark, root):

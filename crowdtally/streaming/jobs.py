@@ -12,8 +12,8 @@ stopped job resumes where it left off without loss or repeats:
   is written to its own ``batch_id`` folder with overwrite, so a replayed
   batch replaces its earlier attempt;
 * charts: vote counts per (5-second window, reset period, category) are
-  appended once the watermark passes; a tick's chart is final once the
-  watermark reaches it and is written exactly once;
+  stored once the watermark passes; a tick's chart is published by the
+  micro-batch whose watermark reaches it, exactly once;
 * ingest: decodable tweets and quarantined bad records go to two tables;
 * users: per-user counts and latest profile in update mode, upserted by
   name through the batch tables.
@@ -36,10 +36,11 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdtally.functions import timecols
 from crowdtally.functions.rotation import DEFAULT_SEED, clip_number
 from crowdtally.functions.text import classify_expr, UNKNOWN
-from crowdtally.operators import rounds, users
+from crowdtally.operators import charts, rounds, users
 from crowdtally.sources import decode, tables
 from crowdtally.sources.catalog import category_catalog, load_catalog
 from crowdtally.session import job_folder
+from crowdtally.streaming.sinks import with_records
 from crowdtally.streaming.source import read_table_stream
 
 LATENESS = "2 hours"
@@ -165,10 +166,15 @@ def run_playlists(spark: SparkSession, root: str, run_id: str | None = None) ->
     return read_batches(spark, f"{base}/playlists", PLAYLIST_SCHEMA).drop("batch_id")
 
 
+def playlist_rounds_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    return run_playlists(spark, root).select("round_start", "sounds")
+
+
 # Charts --------------------------------------------------------------------
 
 PART_SCHEMA = "window_end timestamp, period_start long, category string, n long"
-CHART_SCHEMA = "tick timestamp, sound string, count long"
+CHART_SCHEMA = ("tick timestamp, charts array<struct<sound: string, count: bigint>>, "
+                "key string, value string")
 
 
 def chart_part_stream(votes: DataFrame) -> DataFrame:
@@ -200,39 +206,51 @@ def final_charts(parts: DataFrame, after_ms: int | None, upto_ms: int) -> DataFr
                     F.col("category").alias("sound"), F.col("count").cast("long")))
 
 
-def reached_watermark(spark: SparkSession, checkpoint: str) -> int | None:
-    """The newest watermark of a stream in epoch milliseconds, from its checkpoint.
+def batch_watermark(spark: SparkSession, checkpoint: str, batch_id: int) -> int | None:
+    """The watermark of one micro-batch in epoch milliseconds, from the stream's checkpoint; none before the first vote."""
+    if batch_id < 0:
+        return None
+    log = spark.read.text(f"{checkpoint}/offsets/{batch_id}")
+    return log.agg(F.max(F.get_json_object("value", "$.batchWatermarkMs").cast("long"))).first()[0] or None
 
-    A start without new input reports no progress, yet an earlier run may
-    have been stopped before it wrote the charts its parts allow.
-    """
-    log = spark.read.text(f"{checkpoint}/offsets")
-    return log.agg(F.max(F.get_json_object("value", "$.batchWatermarkMs").cast("long"))).first()[0]
 
+def chart_batch(spark: SparkSession, closed: DataFrame, batch_id: int, base: str) -> None:
+    """Store one batch of closed parts, then write and publish the charts that it makes final.
 
-def run_chart_snapshots(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """Maintain complete per-tick charts, each tick written once when final."""
+    These are the ticks between the watermarks of the batch before and this
+    one. A batch that was stopped midway is run again and replaces its own output.
+    """
+    write_batch(closed, f"{base}/parts", batch_id)
+    upto = batch_watermark(spark, f"{base}/checkpoint", batch_id)
+    if upto is None:
+        return
+    after = batch_watermark(spark, f"{base}/checkpoint", batch_id - 1)
+    parts = read_batches(spark, f"{base}/parts", PART_SCHEMA).filter(F.col("batch_id") <= batch_id)
+    if after is not None:
+        # Only parts of a period that can still reach a new tick.
+        parts = parts.filter(F.col("window_end") > timecols.ms_to_ts(F.lit(after - timecols.RESET_MS)))
+    messages = charts.chart_messages(final_charts(parts, after, upto))
+    write_batch(with_records(messages, F.lit(charts.CHART_KEY), ["charts"]), f"{base}/charts", batch_id)
+
+
+def run_charts(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Publish each tick's chart once, when no later vote can change it; returns all charts with their records."""
     base = job_folder(spark, "chart_snapshots", run_id)
     q = (chart_part_stream(vote_stream(spark, root)).writeStream.outputMode("append")
-         .format("parquet").option("path", f"{base}/parts")
+         .foreachBatch(lambda df, bid: chart_batch(spark, df, bid, base))
          .option("checkpointLocation", f"{base}/checkpoint")
          .trigger(availableNow=True).start())
     _run(q)
-    wm_ms = reached_watermark(spark, f"{base}/checkpoint")
-    charts_path = f"{base}/charts"
-    if wm_ms:
-        done = read_batches(spark, charts_path, CHART_SCHEMA)
-        last = done.agg(F.max("batch_id"), timecols.ts_to_ms(F.max("tick"))).first()
-        after = last[1]
-        next_id = 0 if last[0] is None else last[0] + 1
-        if after is None or wm_ms > after:
-            parts = spark.read.schema(PART_SCHEMA).parquet(f"{base}/parts")
-            if after is not None:
-                # Only parts of a period that can still reach a new tick.
-                parts = parts.filter(F.col("window_end") > timecols.ms_to_ts(
-                    F.lit(after - timecols.RESET_MS)))
-            write_batch(final_charts(parts, after, wm_ms), charts_path, next_id)
-    return read_batches(spark, charts_path, CHART_SCHEMA).drop("batch_id")
+    return read_batches(spark, f"{base}/charts", CHART_SCHEMA).drop("batch_id")
+
+
+def run_chart_snapshots(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """The published charts, one row per tick and category."""
+    return run_charts(spark, root, run_id).select("tick", F.inline("charts"))
+
+
+def chart_feed_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    return run_charts(spark, root).select("tick", "charts")
 
 
 # Ingest and users ----------------------------------------------------------
@@ -299,6 +317,36 @@ def tweet_topic_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, f"{base}/tweets", TWEET_SCHEMA).drop("batch_id")
 
 
+def reconcile(log: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Per log partition, where its records went: stored, quarantined, without a tweet, missing or lost.
+
+    Log rows and stored rows are counted together by their place in the log,
+    so one shuffle of narrow rows replaces the joins with both tables.
+    """
+    marks = ["logged", "no_tweet", "stored", "quarantined"]
+
+    def marked(rows: DataFrame, **values) -> DataFrame:
+        return rows.select("partition", "offset", *(values.get(m, F.lit(0)).cast("long").alias(m) for m in marks))
+
+    rows = decode.barrier(decode.classify_rows(log).select("partition", "offset", "status"))
+    places = (marked(rows, logged=F.lit(1), no_tweet=F.col("status") == "none")
+              .unionByName(marked(stored, stored=F.lit(1))).unionByName(marked(quarantined, quarantined=F.lit(1)))
+              .groupBy("partition", "offset").agg(*(F.sum(m).alias(m) for m in marks)).filter("logged > 0"))
+    return places.groupBy("partition").agg(
+        F.count("*").alias("records"), F.sum(F.col("logged") - 1).alias("copies"),
+        (F.max("offset") - F.min("offset") + 1 - F.count("*")).alias("missing"),
+        F.count_if(F.col("no_tweet") > 0).alias("no_tweet"), F.sum("stored").alias("stored"),
+        F.sum("quarantined").alias("quarantined"),
+        F.count_if(F.expr("no_tweet + stored + quarantined = 0")).alias("lost"))
+
+
+def ingest_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the topic, then account for every record of the log."""
+    base = run_ingest(spark, root)
+    return reconcile(tables.tweet_log(spark, root), read_batches(spark, f"{base}/tweets", TWEET_SCHEMA),
+                     read_batches(spark, f"{base}/quarantine", QUARANTINE_SCHEMA))
+
+
 USER_SCHEMA = "name string, imgUri string, tweetCount long, key string, value string"
 
 

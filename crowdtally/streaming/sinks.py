@@ -1,16 +1,21 @@
-"""Publishing keyed records: to the message log, or to files for replay.
+"""Publishing keyed records and keeping named tables.
 
-Outputs are rows with a string ``key`` and a JSON ``value`` (see the
-``publish_*`` and ``keyed_json`` functions of the operators). The Kafka
-sink needs the connector jar; the file sink writes the same records to
-Parquet with exactly-once commits through the checkpoint.
+A published record has a string ``key`` and a JSON ``value``. Batch jobs
+publish to a folder of their own per run, beside the rows the records were
+made of; a stream can publish to the message log, which needs the Kafka
+connector.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crowdtally.session import job_folder
+
+JSON_OPTIONS = {"ignoreNullFields": "false"}
+
 
 def publish_to_topic(records: DataFrame, servers: str, topic: str, checkpoint: str,
                      output_mode: str = "append") -> StreamingQuery:
@@ -20,10 +25,38 @@ def publish_to_topic(records: DataFrame, servers: str, topic: str, checkpoint: s
             .option("checkpointLocation", checkpoint).start())
 
 
-def publish_to_files(records: DataFrame, path: str, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
-    writer = (records.select("key", "value").writeStream.format("parquet")
-              .option("path", path).option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def with_records(rows: DataFrame, key: Column, fields: list[str]) -> DataFrame:
+    """The rows with their keyed JSON record; null fields are written as null."""
+    return rows.select("*", key.alias("key"), F.to_json(F.struct(*fields), JSON_OPTIONS).alias("value"))
+
+
+def publish_rows(rows: DataFrame, key: Column, fields: list[str], output: str,
+                 run_id: str | None = None) -> DataFrame:
+    """Publish one keyed JSON record per row to an output, and return the rows as published.
+
+    The records are the columns ``key`` and ``value`` of the Parquet folder
+    ``job_folder(spark, output, run_id)``. A run publishes once: a folder that
+    exists already is an error.
+    """
+    spark = rows.sparkSession
+    path = job_folder(spark, output, run_id)
+    records = with_records(rows, key, fields)
+    records.write.parquet(path)
+    return spark.read.schema(records.schema).parquet(path).select(*rows.columns)
+
+
+def keep_table(rows: DataFrame, name: str) -> DataFrame:
+    """Store rows as a named table of the session's catalog, and return them as stored.
+
+    Every call writes a folder of its own and then points the name at it, so
+    readers of the earlier content are not disturbed and nothing is deleted.
+    With a lasting catalog (a metastore), the table outlives the session.
+    """
+    spark = rows.sparkSession
+    path = job_folder(spark, name)
+    rows.write.parquet(path)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        spark.catalog.createTable(name, path, "parquet", rows.schema)
+    return spark.read.schema(rows.schema).parquet(path)

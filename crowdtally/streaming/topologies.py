@@ -52,7 +52,7 @@ def run_all(spark: SparkSession, root: str, run_id: str | None = None) -> dict[s
     """Run every job to the end of the input; returns the five outputs."""
     run_id = run_id or uuid.uuid4().hex
     jobs.run_round_winners(spark, root, run_id)
-    snapshots = jobs.run_chart_snapshots(spark, root, run_id)
+    chart_feed = jobs.run_charts(spark, root, run_id)
     users_base = jobs.run_users(spark, root, run_id)
     feeds = run_feeds(spark, root, run_id)
     playlists = jobs.read_batches(
@@ -60,7 +60,7 @@ def run_all(spark: SparkSession, root: str, run_id: str | None = None) -> dict[s
         jobs.PLAYLIST_SCHEMA).drop("batch_id")
     return {
         "sounds": playlists.select("key", "value"),
-        "charts": charts.publish_charts(charts.chart_messages(snapshots)).select("key", "value"),
+        "charts": chart_feed.select("key", "value"),
         "user-message": jobs.read_batches(spark, f"{feeds}/user_message",
                                           MESSAGE_SCHEMA).drop("batch_id"),
         "user-feed": jobs.read_batches(spark, f"{feeds}/user_feed",

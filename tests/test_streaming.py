@@ -8,6 +8,7 @@ import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -296,11 +297,11 @@ def test_charts_stopped_before_writing_are_finished_on_the_next_start(spark, spl
     run_id = uuid.uuid4().hex
 
     def stop(*_):
-        raise KeyboardInterrupt
+        raise RuntimeError("stopped for the test")
 
     with monkeypatch.context() as patched:
-        patched.setattr(jobs, "write_batch", stop)
-        with pytest.raises(KeyboardInterrupt):
+        patched.setattr(jobs, "with_records", stop)
+        with pytest.raises(StreamingQueryException):
             jobs.run_chart_snapshots(spark, root, run_id)
     resumed = jobs.run_chart_snapshots(spark, root, run_id)
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, jobs.run_chart_snapshots(spark, root).collect()))
