@@ -67,9 +67,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     windows = stored(line_windows(keyed), "line_windows")
     first = stored(windows.groupBy("window").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("n"))
                    .filter("n > 1").select("window", "first"), "repeated_windows")
-    repeats = windows.join(first, "window").filter(F.struct(*PLACE) != F.col("first"))
+    # Both small sides grow with the corpus, so neither is broadcast.
+    repeats = windows.join(first.hint("merge"), "window").filter(F.struct(*PLACE) != F.col("first"))
     covered = stored(repeats.groupBy("doc_id", "version").agg(F.collect_set("line").alias("windows")), "covered_lines")
-    joined = keyed.join(covered.withColumnRenamed("doc_id", "id").withColumnRenamed("version", "v"),
+    joined = keyed.join(covered.withColumnRenamed("doc_id", "id").withColumnRenamed("version", "v").hint("merge"),
                         F.expr("doc_id = id and version = v"), "left").select("#row", "windows")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
