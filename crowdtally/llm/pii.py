@@ -2,9 +2,10 @@
 
 Email addresses, IP addresses, card numbers and phone numbers are found by
 pattern. They are the seeds for finding identifiers of no known shape: the two
-words before an entity make a context, and a context in which nearly all
-identifier-like tokens are known entities is trusted, so that its other tokens
-count as entities too. These lead to further contexts in the next round.
+words before an entity make a context, whatever the entity looks like, and a
+context in which nearly all entities and identifier-like tokens are known is
+trusted, so that its other tokens count as entities too. These lead to further
+contexts, until no more are trusted.
 
 All steps are DataFrame functions. Texts are read once; what is shuffled are
 the counts of contexts and the few tokens that look like identifiers.
@@ -19,7 +20,6 @@ from .tables import documents, stored
 
 KINDS = ("email", "ip", "card", "phone")
 FOUND_KIND = "id"
-ROUNDS = 2
 # A trusted context has so many distinct known entities at least, and so large a share of all its tokens.
 LEAST_KNOWN, LEAST_SHARE = 5, 0.9
 
@@ -31,11 +31,17 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-# Runs of letters, digits and joining marks with four digits or more.
-IDENTIFIER = r"(?<![\w.+@/-])(?=(?:[^\W\d]|[.+@/-])*+(?:\d(?:[^\W\d]|[.+@/-])*+){4})[\w.+@/-]++"
+# Runs of letters, digits and joining marks that hold a digit, or a mark between letters.
+IDENTIFIER = r"(?<![\w.+@/-])(?=[^\W\d_]*+(?:[.+@/-]++[^\W\d_]*+)*+[\d_]|[.+@/-]*+\w++[.+@/-]++\w)[\w.+@/-]*\w"
+# The last two words before a place, or the only one; marks right before it count as a word or its end.
+CONTEXT = r"(?:^|\s)((?:\S+\s+)?\S+)\s*$"
+CONTEXT_CHARS = 60
+# Matches are gathered in lists of so many pieces, as each addition to a list copies it.
+CHUNK = 128
 
 KEY = ["doc_id", "version"]
 SPAN = "array<struct<start:int,kind:int,end:int>>"
+PLACED = "array<struct<start:int,kind:int,end:int,token:string,context:string>>"
 
 
 def _digits(text: Column) -> Column:
@@ -58,29 +64,40 @@ VALID = {
 }
 
 
-def _matches(text: Column, pattern: str, schema: str, make) -> Column:
-    """An array with ``make(before, found, start, end)`` for every match, without nulls; before is the text since the last match.
+def _matches(text: Column, pattern: str, kind: int, valid=lambda found: F.lit(True)) -> Column:
+    """An array with the place, text and context of every valid match.
 
     The pieces between matches and the matches themselves alternate, so their
-    lengths give the places, in characters.
+    lengths give the places, in characters. The end of what was passed is
+    carried along, as a context can reach back over earlier matches.
     """
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    empty = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {schema})").alias("made"))
+    empty = F.struct(F.lit(0).alias("at"), F.lit("").alias("passed"), F.expr(f"cast(array() as array<{PLACED}>)").alias("made"))
+
+    def last(*parts: Column) -> Column:
+        return F.substring(F.concat(*parts), -CONTEXT_CHARS, CONTEXT_CHARS)
 
     def add(state: Column, piece: Column) -> Column:
         start = state.at + F.length(piece["before"])
         end = start + F.length(piece["found"])
-        made = make(piece["before"], piece["found"], start, end)
-        return F.struct(F.coalesce(end, start).alias("at"), F.when(made.isNotNull(), F.array_append(
-            state.made, made)).otherwise(state.made).cast(schema).alias("made"))
-
-    return F.aggregate(pieces, empty, add, lambda state: state.made)
-
-
-def _spans(text: Column, kind: str, pattern: str) -> Column:
-    return _matches(text, pattern, SPAN, lambda before, found, start, end: F.when(
-        found.isNotNull() & VALID[kind](found),
-        F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))))
+        before = last(state.passed, piece["before"])
+        context = F.lower(F.regexp_replace(F.regexp_extract(before, CONTEXT, 1), r"\s+", " "))
+        made = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
+                        piece["found"].alias("token"), context.alias("context"))
+        return F.struct(F.coalesce(end, start).alias("at"), last(before, F.coalesce(piece["found"], F.lit(""))).alias("passed"),
+                        F.when(piece["found"].isNotNull() & valid(piece["found"]), F.array_append(state.made, made)).otherwise(
+                            state.made).cast(PLACED).alias("made"))
+
+    def add_chunk(state: Column, chunk: Column) -> Column:
+        start = F.struct(state.at.alias("at"), state.passed.alias("passed"), F.expr(f"cast(array() as {PLACED})").alias("made"))
+        return F.aggregate(chunk, start, add, lambda done: F.struct(
+            done.at.alias("at"), done.passed.alias("passed"),
+            F.array_append(state.made, done.made).cast(f"array<{PLACED}>").alias("made")))
+
+    # What a lambda names is evaluated once, so the pieces are passed in as an element.
+    chunks = F.flatten(F.transform(F.array(pieces), lambda every: F.transform(
+        F.sequence(F.lit(1), F.size(every), F.lit(CHUNK)), lambda at: F.slice(every, at, CHUNK))))
+    return F.aggregate(chunks, empty, add_chunk, lambda state: F.flatten(state.made))
 
 
 def _named(spans: Column) -> Column:
@@ -91,38 +108,37 @@ def _named(spans: Column) -> Column:
 
 
 def find_entities(docs: DataFrame, *carry: str) -> DataFrame:
-    """Columns ``carry`` of ``docs``, ``base``, the spans of the fixed kinds in ``text``, and ``tokens``, what looks like an identifier."""
+    """Columns ``carry`` of ``docs``, ``known``, what ``text`` holds of the fixed kinds, and ``tokens``, what looks like an identifier."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    none = F.expr(f"cast(array() as {SPAN})")
+    none = F.expr(f"cast(array() as {PLACED})")
     number = text.rlike("[0-9]")
-    kinds = [F.when(F.contains(text, F.lit("@")), _spans(text, "email", EMAIL)).otherwise(none),
-             F.when(number, _spans(text, "ip", IP)).otherwise(none),
-             F.when(number, _spans(text, "card", CARD)).otherwise(none),
-             F.when(F.contains(text, F.lit("+")), _spans(text, "phone", PHONE)).otherwise(none)]
-    token = "struct<start:int,end:int,token:string,context:string>"
-    tokens = F.when(number, _matches(text, IDENTIFIER, f"array<{token}>", lambda before, found, start, end: F.when(
-        found.isNotNull(), F.struct(start.alias("start"), end.alias("end"), found.alias("token"), F.lower(F.regexp_extract(
-            F.substring(before, -60, 60), r"(?:^|\s)(\S+\s+\S+\s+)$", 1)).alias("context"))))).otherwise(
-        F.expr(f"cast(array() as array<{token}>)"))
-    return docs.select(*carry, F.array_sort(F.concat(*kinds)).alias("base"), tokens.alias("tokens"))
-
-
-def discover(tokens: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    wanted = {"email": (F.contains(text, F.lit("@")), EMAIL), "ip": (number, IP), "card": (number, CARD),
+              "phone": (F.contains(text, F.lit("+")), PHONE)}
+    kinds = [F.when(possible, _matches(text, pattern, KINDS.index(kind), VALID[kind])).otherwise(none)
+             for kind, (possible, pattern) in wanted.items()]
+    return docs.select(*carry, F.array_sort(F.concat(*kinds)).alias("known"), _matches(text, IDENTIFIER, len(KINDS)).alias("tokens"))
+
+
+def discover(tokens: DataFrame) -> DataFrame:
     """The contexts to trust, from rows (context, token, known).
 
     Contexts and tokens form a graph. In each round, a context is scored by
     the share of its distinct tokens that are known, and the tokens of trusted
-    contexts become known.
+    contexts become known. Known tokens only grow in number, so the rounds end
+    when no context is added.
     """
     edges = stored(tokens.filter("context != ''").groupBy("context", "token").agg(F.max("known").alias("known")), "contexts")
-    for _ in range(rounds):
-        trusted = stored(edges.groupBy("context").agg(
+    scored, n_trusted = edges, 0
+    while True:
+        trusted = stored(scored.groupBy("context").agg(
             F.count_if("known").alias("n_known"), F.count("*").alias("n")).filter(
             (F.col("n_known") >= LEAST_KNOWN) & (F.col("n_known") >= LEAST_SHARE * F.col("n"))).select("context"), "trusted")
-        reached = edges.join(trusted, "context").select("token").distinct().withColumn("reached", F.lit(True))
-        edges = edges.join(reached, "token", "left").select(
+        n_before, n_trusted = n_trusted, trusted.count()
+        if n_trusted == n_before:
+            return trusted
+        reached = stored(edges.join(trusted, "context").select("token").distinct(), "reached").withColumn("reached", F.lit(True))
+        scored = edges.join(reached, "token", "left").select(
             "context", "token", (F.col("known") | F.col("reached").isNotNull()).alias("known"))
-    return trusted
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -138,12 +154,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 def _find(docs: DataFrame) -> DataFrame:
     """As above, with ``version``, which tells different texts of one doc_id apart."""
-    entities = stored(find_entities(docs.withColumn("version", F.xxhash64("text")), *KEY), "entities")
-    listed = entities.filter(F.size("tokens") > 0).select(
-        *KEY, "base", F.explode(F.array_distinct("tokens")).alias("t")).select(
-        *KEY, "t.*", F.exists("base", lambda s: (s.start < F.col("t.end")) & (s.end > F.col("t.start"))).alias("known"))
-    added = listed.filter("not known").join(discover(listed), "context").groupBy(*KEY).agg(F.collect_set(F.struct(
-        "start", F.lit(len(KINDS)).alias("kind"), "end")).alias("added"))
+    entities = stored(find_entities(docs.withColumn("version", F.xxhash64("text")), *KEY).withColumn(
+        "base", F.transform("known", lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end")))), "entities")
+    known = entities.select(*KEY, F.explode("known").alias("t")).select(*KEY, "t.*", F.lit(True).alias("known"))
+    other = entities.select(*KEY, "base", F.explode("tokens").alias("t")).filter(
+        ~F.exists("base", lambda s: (s.start < F.col("t.end")) & (s.end > F.col("t.start")))).select(
+        *KEY, "t.*", F.lit(False).alias("known"))
+    trusted = discover(known.unionByName(other))
+    added = other.join(trusted, "context").groupBy(*KEY).agg(F.collect_set(F.struct("start", "kind", "end")).alias("added"))
     return entities.join(stored(added, "added"), KEY, "left").select(*KEY, "base", F.array_sort(F.concat(
         "base", F.coalesce("added", F.expr(f"cast(array() as {SPAN})")))).alias("spans"))
 

@@ -56,6 +56,22 @@ def test_context_finds_unknown_identifiers(spark):
     assert all(len(rows[n].spans) == len(rows[n].base) == 1 for n, _ in known)
 
 
+def test_contexts_of_entities_without_digits_or_with_blanks(spark):
+    # Made-up addresses, numbers and identifiers. Each context of the chain shares 18 of 20 identifiers with the one before.
+    texts = [f"you can reach me under {a}{b}.doe@mail.example or not" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmno"]
+    texts += [f"please call me +1 (555) 010-{n} today" for n in range(1000, 1030)]
+    n_seeds = len(texts)
+    for step, context in enumerate(["me under", "his badge", "her locker", "our crate", "the shelf"]):
+        texts += [f"so {context} K-{n} now" for n in range(2 * step, 2 * step + 20)]
+    texts += ["so reach me under QX-7 today", "just call me jane_doe today", "we counted 12 rows"]
+    rows = {r.doc_id: r for r in pii.find_personal_data(spark.createDataFrame(
+        [*enumerate(texts)], "doc_id long, text string")).collect()}
+    found = [[texts[n][s.start:s.end] for s in rows[n].spans] for n in range(len(texts))]
+    assert found[-3:] == [["QX-7"], ["jane_doe"], []]
+    assert all(len(rows[n].spans) == len(rows[n].base) == 1 for n in range(n_seeds))
+    assert found[n_seeds:-3] == [[text.split()[3]] for text in texts[n_seeds:-3]]
+
+
 def test_masking_keeps_rows_and_columns(spark):
     rows = [(1, "é a.b@c.example, 1.2.3.4!", "k"), (1, "é a.b@c.example, 1.2.3.4!", "k"), (1, "other", "k"), (2, None, "k"), (3, "1.2.3.4@c.d x", "k")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, version string")
