@@ -34,7 +34,9 @@ LENGTH = 400
 GRAM = 64
 # Strings whose triggers lie in the same STRETCH bytes share LENGTH - STRETCH + 1 bytes.
 STRETCH = 50
+# Text held at a time where every byte is hashed, and where texts are cut.
 BATCH_BYTES = 2 * 1024 * 1024
+OPENED_BYTES = 8 * 1024 * 1024
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(FACTOR), -1, 2**64))
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * FACTOR)
@@ -147,7 +149,7 @@ def _strings(phrases: DataFrame, wanted: str | None) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, "content", BATCH_BYTES):
             phrase, place, hashed = [], [], []
             offsets, content = _content(batch["content"])
             hashes = RollingHashes(content)
@@ -200,7 +202,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # One pass over the texts finishes those without repeated triggers, and cuts
     # the dictionary's phrases out of the others.
     def open_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
+        for batch in bounded(batches, limit=OPENED_BYTES):
             clean = batch.filter(batch["phrases"].is_null())
             other = batch.filter(batch["phrases"].is_valid())
             if clean.num_rows:
@@ -232,7 +234,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 (F.col("low") + place).alias("low"), (F.col("low") + place).alias("high")))))).alias("covered"))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "content"):
+        for batch in bounded(batches, "content", OPENED_BYTES):
             yield _result(batch["doc_id"], batch["content"], [
                 [(s["low"], s["high"]) for s in strings or []] for strings in batch["covered"].to_pylist()])
 
