@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from .tables import documents
 from .words import bounded, split_words, sum_by_text
 
+# Measuring takes about ten times a batch's text in memory.
+BATCH_BYTES = 8 * 1024 * 1024
+
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
 
@@ -68,10 +71,11 @@ def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
     texts = pc.fill_null(texts, "")
     words = split_words(texts)
     lengths = pc.utf8_length(words.vocabulary).to_numpy(zero_copy_only=False)
-    symbol = np.zeros(256, bool)
-    symbol[list(SYMBOLS)] = True
+    is_symbol = np.zeros(256, bool)
+    is_symbol[list(SYMBOLS)] = True
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
     content = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    symbols = np.flatnonzero(is_symbol[content]) + offsets[0]
 
     lists = pc.split_pattern(texts, "\n")
     bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
@@ -84,7 +88,7 @@ def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
     return {
         "n_words": np.diff(words.starts),
         "word_chars": sum_by_text(words.starts, lengths[words.codes]),
-        "n_symbols": sum_by_text(offsets - offsets[0], symbol[content]),
+        "n_symbols": np.diff(np.searchsorted(symbols, offsets)),
         "n_lines": n_lines,
         "n_dup_lines": n_lines - np.bincount(distinct, minlength=len(texts)),
         "n_repeat_words": np.array([_repeated_words(words.codes[a:b], len(words.vocabulary))
@@ -92,30 +96,41 @@ def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def quality_ledger(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Columns ``carry`` of ``docs``, the measurements of ``text``, and ``failed``, the bits of broken rules.
-
-    One row for each input row, repeated ones included. A null text counts as
-    empty and breaks the rule on few words.
-    """
-    kinds = dict(docs.select(*carry).dtypes)
-    schema = ", ".join([*(f"`{name}` {kinds[name]}" for name in carry), *(f"`#{name}` long" for name in MEASURES)])
+def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns of ``docs``, and the measurements of ``text`` under names that begin with #."""
+    kinds = dict(docs.select(*columns).dtypes)
+    schema = ", ".join([*(f"`{name}` {kinds[name]}" for name in columns), *(f"`#{name}` long" for name in MEASURES)])
+    # Texts are sent to the workers once, also if they are among the columns.
+    source = "text" if kinds.get("text") == "string" else "#text"
+    sent = docs.select(*columns, *([] if source == "text" else [F.col("text").cast("string").alias(source)]))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "#text"):
-            measured = measure_texts(batch["#text"])
+        for batch in bounded(batches, source, BATCH_BYTES):
+            measured = measure_texts(batch[source])
             yield pa.RecordBatch.from_arrays(
-                [*(batch[name] for name in carry), *(pa.array(measured[name], pa.int64()) for name in MEASURES)],
-                [*carry, *(f"#{name}" for name in MEASURES)])
+                [*(batch[name] for name in columns), *(pa.array(measured[name], pa.int64()) for name in MEASURES)],
+                [*columns, *(f"#{name}" for name in MEASURES)])
+
+    return sent.mapInArrow(measure, schema)
+
 
-    measured = docs.select(*carry, F.col("text").cast("string").alias("#text")).mapInArrow(measure, schema)
-    # Measurements replace columns of the same name among those carried.
-    own = measured.select(*(name for name in carry if name not in (*MEASURES, "failed")),
-                          *(F.col(f"#{name}").alias(name) for name in MEASURES))
+def _with_failed(measured: DataFrame, *carried) -> DataFrame:
+    """The carried columns, the measurements under their own names, and the bits of broken rules."""
+    own = measured.select(*carried, *(F.col(f"#{name}").alias(name) for name in MEASURES))
     bits = [F.when(F.expr(rule), 1 << bit).otherwise(0) for bit, rule in enumerate(RULES.values())]
     return own.withColumn("failed", sum(bits[1:], bits[0]).cast("int"))
 
 
+def quality_ledger(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Columns ``carry`` of ``docs``, the measurements of ``text``, and ``failed``, the bits of broken rules.
+
+    One row for each input row, repeated ones included. A null text counts as
+    empty and breaks the rule on few words. Measurements replace columns of the
+    same name among those carried.
+    """
+    return _with_failed(_measured(docs, list(carry)), *(name for name in carry if name not in (*MEASURES, "failed")))
+
+
 def passes(policy: str = CURRENT):
     """Whether a ledger row breaks no rule of a policy."""
     return F.col("failed").bitwiseAND(policy_mask(policy)) == 0
@@ -146,5 +161,5 @@ def quality_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, policy: str = CURRENT) -> DataFrame:
     """The rows of ``docs`` that break no rule of a policy, with all their columns."""
-    marked = docs.withColumn("#row", F.struct(*docs.columns))
-    return quality_ledger(marked, ("#row",)).filter(passes(policy)).select("#row.*")
+    row = F.struct(*docs.columns).alias("#row")
+    return _with_failed(_measured(docs, docs.columns), row).filter(passes(policy)).select("#row.*")
