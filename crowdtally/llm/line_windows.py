@@ -74,7 +74,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
                         F.expr("doc_id = id and version = v"), "left").select("#row", "windows")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, within="#row"):
             rows, texts, removed = batch["#row"], [], []
             for text, found in zip(rows.field("text").to_pylist(), batch["windows"].to_pylist()):
                 if found:

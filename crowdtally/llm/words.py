@@ -53,14 +53,15 @@ def sum_by_text(starts: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def bounded(batches: Iterator[pa.RecordBatch], column: str = "text",
-            limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+            limit: int = BATCH_BYTES, within: str | None = None) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``limit`` bytes of text, or one row.
 
-    A batch has a fixed number of rows, so long texts could otherwise take
+    The text is a column, or a field of the struct column ``within``. A batch has a fixed number of rows, so long texts could otherwise take
     any amount of a worker's memory. No row is left out.
     """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        texts = batch[within].field(column) if within else batch[column]
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
         start = 0
         while start < batch.num_rows:
