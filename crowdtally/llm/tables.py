@@ -17,6 +17,14 @@ def embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
 
 
+def conversations(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/conversations.parquet")
+
+
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a DataFrame to a new table in the shared checkpoint folder and read it back.
 
