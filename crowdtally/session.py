@@ -110,3 +110,13 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str):
+    """Write a DataFrame to a new table in the shared checkpoint folder and read it back.
+
+    Unlike a checkpoint, the table has a known size, by which Spark plans its joins.
+    """
+    path = f"{job_folder(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

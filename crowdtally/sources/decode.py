@@ -20,8 +20,7 @@ The rules for one payload:
 
 Decoding is a projection over the log; it runs inside whole-stage code
 generation and needs no shuffle. Repeated rows of one record (same
-partition and offset) are removed afterwards on the narrow decoded
-columns, so the dedup shuffle never carries the raw payload.
+partition and offset) are left out while the log is read, see ``copies``.
 """
 
 from __future__ import annotations
@@ -29,6 +28,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdtally.sources.copies import once_each
+
 # Field kinds of the tweet schema.
 NUMBER_LONG = "bigint"
 NUMBER_INT = "int"
@@ -304,23 +305,12 @@ def classify_rows(log: DataFrame) -> DataFrame:
 def records(log: DataFrame, keep_bad_bytes: bool = False) -> DataFrame:
     """One row per record (partition, offset) with its status and tweet.
 
-    Repeated rows of a record are identical copies, so any one of them
-    stands for the record. The de-duplication is an aggregate on
-    (partition, offset) with a map-side partial step; it carries only the
-    narrow typed columns, plus the raw bytes of bad records when
-    ``keep_bad_bytes``. Grouping on the record key alone matters: a filter
-    on ``status`` then stays above the aggregate, where the optimizer cannot
-    push it back down and repeat the parse inside the predicate.
-    Filters on ``status`` are applied above this aggregate by the callers,
-    where the optimizer cannot push them back into the parse.
+    ``keep_bad_bytes`` adds the raw bytes of bad records. The barrier keeps
+    filters on ``status`` above the parse, where they don't repeat it.
     """
-    rows = classify_rows(log)
-    aggs = [F.first("status").alias("status"), F.first("record_ts").alias("record_ts")]
-    aggs += [F.first(c).alias(c) for c in TYPED_COLUMNS]
-    if keep_bad_bytes:
-        aggs.append(F.first(F.when(F.col("status") == "bad", F.col("value")))
-                    .alias("raw_value"))
-    return rows.groupBy("partition", "offset").agg(*aggs)
+    rows = classify_rows(once_each(log))
+    raw = [F.when(F.col("status") == "bad", F.col("value")).alias("raw_value")] if keep_bad_bytes else []
+    return barrier(rows.select("partition", "offset", "status", "record_ts", *TYPED_COLUMNS, *raw))
 
 
 def decode_skip_corrupt(log: DataFrame) -> DataFrame:
@@ -370,16 +360,13 @@ def decode_or_default(log: DataFrame) -> DataFrame:
 
 def raw_values(log: DataFrame) -> DataFrame:
     """Payloads as text; ill-formed UTF-8 becomes U+FFFD, nothing else changes."""
-    return (log.select("partition", "offset",
-                       F.make_valid_utf8(F.col("value")).alias("value_text"))
-            .dropDuplicates(["partition", "offset"]))
+    return once_each(log).select("partition", "offset", F.make_valid_utf8(F.col("value")).alias("value_text"))
 
 
 def barrier(df: DataFrame) -> DataFrame:
     """Re-emit every row through a generator so later filters stay above it.
 
-    Streaming plans have no aggregate between the parse and the filters on
-    decoded columns; predicates over generator output are never pushed
-    below the generator, so the parse is not repeated inside a filter.
+    Predicates over a generator's output are never pushed below it, so the
+    parse is not repeated inside a filter.
     """
     return df.select(F.inline(F.array(F.struct(*df.columns))))
