@@ -134,8 +134,9 @@ def tracked_round_winners_job(spark: SparkSession, root: str, keywords=None) ->
 def clip_rotation_job(spark: SparkSession, root: str, seed: str = DEFAULT_SEED) -> DataFrame:
     catalog, categories = V.voting_catalog(spark, root)
     v = V.log_votes(tables.tweet_log(spark, root), categories, "created_at_ms")
-    # The catalog's size was checked when its categories were loaded.
-    return clip_rotation(round_winners(round_counts(v)), F.broadcast(catalog), seed)
+    # A catalog that was loaded as a list is small.
+    sent = F.broadcast(catalog) if isinstance(categories, list) else catalog
+    return clip_rotation(round_winners(round_counts(v)), sent, seed)
 
 
 def playlist_rounds_job(spark: SparkSession, root: str, seed: str = DEFAULT_SEED) -> DataFrame:

@@ -1,10 +1,10 @@
 """Classification and votes.
 
 A tweet votes for the first catalog category its lower-cased text names;
-every classified tweet is exactly one vote. The catalog is a small
-dimension (one row per clip directory) and is inlined into a single
-``coalesce(when(...))`` expression, so classification is a projection with
-no join and no shuffle.
+every classified tweet is exactly one vote. A catalog of usual size is
+inlined into a single ``coalesce(when(...))`` expression, so classification
+is a projection with no join and no shuffle; a large one is searched through
+an index of its names (``matching``).
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtally.functions.text import UNKNOWN, classify_expr
+from crowdtally.operators.matching import first_named
 from crowdtally.sources import decode, tables
 from crowdtally.sources.catalog import Category, category_catalog, load_catalog
 
@@ -24,7 +25,7 @@ class Inputs:
     """The decoded tweets and the catalog a voting job works on."""
     tweets: DataFrame
     catalog: DataFrame
-    categories: list[Category]
+    categories: list[Category] | DataFrame
 
 
 def load_inputs(spark: SparkSession, root: str, tweets: DataFrame | None = None) -> Inputs:
@@ -39,15 +40,19 @@ def load_inputs(spark: SparkSession, root: str, tweets: DataFrame | None = None)
     return Inputs(tweets, *voting_catalog(spark, root))
 
 
-def voting_catalog(spark: SparkSession, root: str) -> tuple[DataFrame, list[Category]]:
-    """The catalog of a table folder, as a table and in match order."""
+def voting_catalog(spark: SparkSession, root: str) -> tuple[DataFrame, list[Category] | DataFrame]:
+    """The catalog of a table folder, as a table and as ``load_catalog`` gives it."""
     catalog = category_catalog(tables.clip_files(spark, root),
                                tables.category_order(spark, root))
     return catalog, load_catalog(catalog)
 
 
-def classify(tweets: DataFrame, categories: list[Category]) -> DataFrame:
-    """The decoded tweets with a ``category`` column."""
+def classify(tweets: DataFrame, categories: list[Category] | DataFrame) -> DataFrame:
+    """The decoded tweets, one row a record, with a ``category`` column."""
+    if isinstance(categories, DataFrame):
+        place = ["partition", "offset"]
+        named = first_named(tweets, categories, place)
+        return tweets.join(named, place, "left").withColumn("category", F.coalesce("category", F.lit(UNKNOWN)))
     return tweets.withColumn("category", classify_expr(F.col("text"), categories))
 
 
@@ -57,7 +62,7 @@ def votes(classified: DataFrame) -> DataFrame:
             .select("partition", "offset", "created_at_ms", "screen_name", "category"))
 
 
-def log_votes(log: DataFrame, categories: list[Category], *columns: str) -> DataFrame:
+def log_votes(log: DataFrame, categories: list[Category] | DataFrame, *columns: str) -> DataFrame:
     """The votes of a raw log, one per record: its place, category and the given columns.
 
     Each text is reduced to its category before repeated rows are removed, so
@@ -66,8 +71,10 @@ def log_votes(log: DataFrame, categories: list[Category], *columns: str) -> Data
     """
     needed = ["partition", "offset", *columns]
     rows = decode.barrier(decode.classify_rows(log).select("status", "text", *needed))
-    named = decode.barrier(classify(rows.filter(F.col("status") == "ok"), categories)
-                           .select("category", *needed))
+    tweets = rows.filter(F.col("status") == "ok")
+    if isinstance(categories, DataFrame):
+        return first_named(tweets, categories, needed).filter(F.lower(F.col("category")) != F.lit(UNKNOWN))
+    named = decode.barrier(classify(tweets, categories).select("category", *needed))
     return named.filter(F.lower(F.col("category")) != F.lit(UNKNOWN)).distinct()
 
 

@@ -14,10 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest catalog the jobs inline into expressions or broadcast to every
-# task. A catalog is one row per clip directory; beyond this size the jobs
-# refuse to inline it rather than ship an unbounded table to each task.
-MAX_INLINE_CATEGORIES = 10_000
+# Largest catalog the jobs write into expressions or send to every task. A
+# larger one stays a table, which is searched through an index of its names.
+MAX_INLINE_CATEGORIES = 1_000
 
 TOP_DIR = r"^([^/]+)/$"
 DIRECT_ENTRY = r"^([^/]+)/[^/]+/?$"
@@ -58,15 +57,9 @@ def match_order(categories: list[Category]) -> list[Category]:
         c.name.encode("utf-8")))
 
 
-def load_catalog(catalog: DataFrame) -> list[Category]:
-    """Bring the (small, bounded) catalog to the driver in match order.
-
-    Only the catalog is ever collected; it is checked against
-    ``MAX_INLINE_CATEGORIES`` first.
-    """
+def load_catalog(catalog: DataFrame) -> list[Category] | DataFrame:
+    """The categories in match order, or the catalog itself if it has more than ``MAX_INLINE_CATEGORIES``."""
     rows = catalog.limit(MAX_INLINE_CATEGORIES + 1).collect()
     if len(rows) > MAX_INLINE_CATEGORIES:
-        raise ValueError(
-            f"catalog has more than {MAX_INLINE_CATEGORIES} categories; "
-            "too large to inline into the classification expression")
+        return catalog
     return match_order([Category(r["category"], r["n_clips"], r["priority"]) for r in rows])

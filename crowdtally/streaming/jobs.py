@@ -38,7 +38,7 @@ from crowdtally.functions.rotation import DEFAULT_SEED, clip_number
 from crowdtally.functions.text import classify_expr, UNKNOWN
 from crowdtally.operators import charts, rounds, users
 from crowdtally.sources import decode, tables
-from crowdtally.sources.catalog import category_catalog, load_catalog
+from crowdtally.sources.catalog import MAX_INLINE_CATEGORIES, category_catalog, load_catalog
 from crowdtally.session import job_folder
 from crowdtally.streaming.sinks import with_records
 from crowdtally.streaming.source import read_table_stream
@@ -81,6 +81,8 @@ def vote_stream(spark: SparkSession, root: str, stream: DataFrame | None = None)
     """Votes with a payload time, watermarked two hours behind the newest vote."""
     catalog = category_catalog(tables.clip_files(spark, root), tables.category_order(spark, root))
     categories = load_catalog(catalog)
+    if isinstance(categories, DataFrame):
+        raise ValueError(f"live jobs take at most {MAX_INLINE_CATEGORIES} categories")
     stream = stream if stream is not None else read_table_stream(spark, root)
     rows = decode.barrier(decode.classify_rows(stream))
     ok = rows.filter((F.col("status") == "ok") & F.col("created_at_ms").isNotNull())
