@@ -8,15 +8,15 @@ stopped job resumes where it left off without loss or repeats:
   two-hour watermark and emitted in append mode, once per closed round;
 * winners and playlists: each micro-batch of closed rounds is ranked and
   given clips inside ``foreachBatch``; the rotation state (earlier wins per
-  category) is read back from the job's own winners table, and every batch
-  is written to its own ``batch_id`` folder with overwrite, so a replayed
-  batch replaces its earlier attempt;
+  category) is handed on from batch to batch, and every batch is written to
+  its own ``batch_id`` folder with overwrite, so a replayed batch replaces its
+  earlier attempt;
 * charts: vote counts per (5-second window, reset period, category) are
   stored once the watermark passes; a tick's chart is published by the
   micro-batch whose watermark reaches it, exactly once;
 * ingest: decodable tweets and quarantined bad records go to two tables;
 * users: per-user counts and latest profile in update mode, upserted by
-  name through the batch tables.
+  name into a table that stays current.
 
 ``run_*`` functions run a job to the end of the available input
 (``availableNow``) and return the job's output table as a batch DataFrame.
@@ -40,6 +40,7 @@ from crowdtally.operators import charts, rounds, users
 from crowdtally.sources import decode, tables
 from crowdtally.sources.catalog import MAX_INLINE_CATEGORIES, category_catalog, load_catalog
 from crowdtally.session import job_folder
+from crowdtally.streaming.current import CurrentTable
 from crowdtally.streaming.sinks import with_records
 from crowdtally.streaming.source import read_table_stream
 
@@ -117,6 +118,7 @@ def run_round_counts(spark: SparkSession, root: str, run_id: str | None = None)
 
 
 WINNER_SCHEMA = "round_start timestamp, rank int, category string, votes long, clip int"
+WIN_SCHEMA = "category string, wins long"
 PLAYLIST_SCHEMA = "round_start timestamp, sounds array<string>, key string, value string"
 
 
@@ -124,21 +126,23 @@ def playlist_batch(spark: SparkSession, closed: DataFrame, batch_id: int, base:
                    catalog: DataFrame, seed: str = DEFAULT_SEED) -> None:
     """Rank one batch of closed rounds, draw clips, write winners and playlists.
 
-    Rounds close in time order, so all earlier wins of a category are in
-    the winners table of earlier batches; that table is the durable
-    rotation state. A replayed batch ignores its own earlier attempt.
+    Rounds close in time order, so a category's rotation goes on from its number
+    of earlier wins. These counters are the job's state: one row a category,
+    which each batch takes from the one before and hands on to the next. A batch
+    that is run again starts from the same counters.
     """
     winners = rounds.round_winners(closed)
-    history = read_batches(spark, f"{base}/winners", WINNER_SCHEMA) \
-        .filter(F.col("batch_id") < batch_id) \
-        .groupBy("category").agg(F.count(F.lit(1)).alias("earlier"))
+    counters = (spark.read.schema(WIN_SCHEMA).parquet(f"{base}/wins/batch_id={batch_id - 1}") if batch_id
+                else spark.createDataFrame([], WIN_SCHEMA))
     w = Window.partitionBy("category").orderBy("round_start")
-    drawn = (winners.join(history, "category", "left")
+    drawn = (winners.join(counters, "category", "left")
              .join(catalog.select("category", "n_clips"), "category", "left")
-             .withColumn("d", F.coalesce("earlier", F.lit(0)) + F.row_number().over(w) - 1)
+             .withColumn("d", F.coalesce("wins", F.lit(0)) + F.row_number().over(w) - 1)
              .withColumn("clip", clip_number(F.col("category"), F.col("d"), F.col("n_clips"), seed)))
     drawn = drawn.select("round_start", "rank", "category", "votes", "clip").persist()
     write_batch(drawn, f"{base}/winners", batch_id)
+    new = drawn.groupBy("category").agg(F.count("*").alias("wins"))
+    write_batch(counters.unionByName(new).groupBy("category").agg(F.sum("wins").alias("wins")), f"{base}/wins", batch_id)
     lists = rounds.playlists(drawn)
     write_batch(rounds.publish_playlists(lists).select("round_start", "key", "value")
                 .join(lists, "round_start"), f"{base}/playlists", batch_id)
@@ -357,19 +361,26 @@ def user_update_stream(tweets: DataFrame) -> DataFrame:
     return users.user_activity(tweets)
 
 
-def users_batch(df: DataFrame, batch_id: int, base: str) -> None:
+def current_users(spark: SparkSession, base: str) -> CurrentTable:
+    return CurrentTable(spark, f"{base}/current", "name", "name string, imgUri string, tweetCount long")
+
+
+def users_batch(spark: SparkSession, df: DataFrame, batch_id: int, base: str) -> None:
+    """Publish one batch of updates and put them into the users table."""
     published = df.select("name", "imgUri", "tweetCount",
                           F.col("name").alias("key"),
                           F.to_json(F.struct("name", "imgUri", "tweetCount"),
                                     users.JSON_OPTIONS).alias("value"))
     write_batch(published, f"{base}/updates", batch_id)
+    written = spark.read.schema(USER_SCHEMA).parquet(f"{base}/updates/batch_id={batch_id}")
+    current_users(spark, base).publish(written.select("name", "imgUri", "tweetCount"), batch_id)
 
 
 def run_users(spark: SparkSession, root: str, run_id: str | None = None) -> str:
     base = job_folder(spark, "user_activity", run_id)
     q = (user_update_stream(decoded_stream(read_table_stream(spark, root)))
          .writeStream.outputMode("update")
-         .foreachBatch(lambda df, bid: users_batch(df, bid, base))
+         .foreachBatch(lambda df, bid: users_batch(spark, df, bid, base))
          .option("checkpointLocation", f"{base}/checkpoint")
          .trigger(availableNow=True).start())
     _run(q)
@@ -377,11 +388,8 @@ def run_users(spark: SparkSession, root: str, run_id: str | None = None) -> str:
 
 
 def users_table(spark: SparkSession, base: str) -> DataFrame:
-    """The users table: the latest update per name wins."""
-    updates = read_batches(spark, f"{base}/updates", USER_SCHEMA)
-    return (updates.groupBy("name")
-            .agg(F.max_by(F.struct("imgUri", "tweetCount"), F.col("batch_id")).alias("u"))
-            .select("name", "u.imgUri", "u.tweetCount"))
+    """The users table as of now."""
+    return current_users(spark, base).read()
 
 
 def user_activity_stream_job(spark: SparkSession, root: str) -> DataFrame:

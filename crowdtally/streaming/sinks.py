@@ -8,12 +8,13 @@ connector.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdtally.session import job_folder
 
+SOURCE = "made_of"
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
@@ -45,12 +46,13 @@ def publish_rows(rows: DataFrame, key: Column, fields: list[str], output: str,
     return spark.read.schema(records.schema).parquet(path).select(*rows.columns)
 
 
-def keep_table(rows: DataFrame, name: str) -> DataFrame:
+def keep_table(rows: DataFrame, name: str, source: str = "") -> DataFrame:
     """Store rows as a named table of the session's catalog, and return them as stored.
 
     Every call writes a folder of its own and then points the name at it, so
     readers of the earlier content are not disturbed and nothing is deleted.
     With a lasting catalog (a metastore), the table outlives the session.
+    ``source`` tells what the rows were made of, see ``kept_table``.
     """
     spark = rows.sparkSession
     path = job_folder(spark, name)
@@ -59,4 +61,21 @@ def keep_table(rows: DataFrame, name: str) -> DataFrame:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     else:
         spark.catalog.createTable(name, path, "parquet", rows.schema)
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SOURCE}' = '{source}')")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def kept_table(spark: SparkSession, name: str, source: str) -> DataFrame | None:
+    """A named table, if there is one that was made of just this source."""
+    if not spark.catalog.tableExists(name):
+        return None
+    found = spark.sql(f"SHOW TBLPROPERTIES {name}").filter(F.col("key") == SOURCE).first()
+    return spark.table(name) if found and found.value == source else None
+
+
+def source_mark(spark: SparkSession, path: str) -> str:
+    """A mark that changes when files are added to a table: its path, size, number of files and time of change."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content = files.getContentSummary(location)
+    return f"{path} {content.getLength()} {content.getFileCount()} {files.getFileStatus(location).getModificationTime()}"

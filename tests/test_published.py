@@ -12,7 +12,7 @@ from conftest import data_dir
 from crowdtally.operators import charts, report, rounds, users, votes
 from crowdtally.plans import sql_analytics as sqla
 from crowdtally.sources import tables
-from crowdtally.streaming import jobs
+from crowdtally.streaming import jobs, sql_tables
 
 
 def _records(spark, returned):
@@ -39,12 +39,17 @@ def test_feeds_publish_their_rows(spark):
 
 def test_sql_jobs_keep_named_tables(spark):
     for job, name in [(sqla.sql_clean_stream_job, sqla.TABLE_CLEAN), (sqla.sql_category_flags_job, sqla.TABLE_FLAGS),
-                      (sqla.sql_user_tweet_count_job, sqla.TABLE_COUNTS)]:
+                      (sql_tables.user_tweet_count_job, sqla.TABLE_COUNTS)]:
         first = job(spark, data_dir("odd"))
         returned = job(spark, data_dir("sf0.001"))
         kept = spark.table(name)
         assert kept.select(*returned.columns).exceptAll(returned).isEmpty()
         assert kept.count() == returned.count() != first.count()
+    # Later queries read the kept clean stream if it is that of their own log.
+    sqla.sql_clean_stream_job(spark, data_dir("sf0.001"))
+    kept = sorted(spark.table(sqla.TABLE_CLEAN).inputFiles())
+    assert sorted(sqla.preview_rows_job(spark, data_dir("sf0.001")).inputFiles()) == kept
+    assert sorted(sqla.preview_rows_job(spark, data_dir("odd")).inputFiles()) != kept
     assert spark.table(sqla.TABLE_FLAGS).filter("not key <=> ScreenName").isEmpty()
 
 

@@ -160,7 +160,7 @@ def test_sql_tables_equal_batch(spark, split_root):
     assert sorted(map(tuple, live[sqla.VIEW_CLEAN].select(*cols).collect())) == \
         sorted(map(tuple, clean.collect()))
     assert sorted(map(tuple, live[sqla.VIEW_COUNTS].collect())) == \
-        sorted(map(tuple, sqla.sql_user_tweet_count_job(spark, root).collect()))
+        sorted(map(tuple, sql_tables.user_tweet_count_job(spark, root).collect()))
     assert spark.table(sqla.VIEW_FLAGS).count() == clean.count()
 
 
