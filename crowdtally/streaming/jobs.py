@@ -39,7 +39,7 @@ from crowdtally.functions.text import classify_expr, UNKNOWN
 from crowdtally.operators import charts, rounds, users
 from crowdtally.sources import decode, tables
 from crowdtally.sources.catalog import MAX_INLINE_CATEGORIES, category_catalog, load_catalog
-from crowdtally.session import job_folder
+from crowdtally.session import job_folder, stored
 from crowdtally.streaming.current import CurrentTable
 from crowdtally.streaming.sinks import with_records
 from crowdtally.streaming.source import read_table_stream
@@ -149,17 +149,22 @@ def playlist_batch(spark: SparkSession, closed: DataFrame, batch_id: int, base:
     drawn.unpersist()
 
 
-def run_round_winners(spark: SparkSession, root: str, run_id: str | None = None,
-                      seed: str = DEFAULT_SEED) -> DataFrame:
-    """Append each closed round's winners (with clips) and playlist once."""
+def start_round_winners(spark: SparkSession, root: str, run_id: str, seed: str = DEFAULT_SEED,
+                        stream: DataFrame | None = None, **trigger) -> StreamingQuery:
+    """Start appending each closed round's winners (with clips) and playlist once; the caller stops it."""
     base = job_folder(spark, "round_winners", run_id)
     catalog = category_catalog(tables.clip_files(spark, root), tables.category_order(spark, root))
-    q = (round_count_stream(vote_stream(spark, root)).writeStream
-         .foreachBatch(lambda df, bid: playlist_batch(spark, df, bid, base, catalog, seed))
-         .option("checkpointLocation", f"{base}/checkpoint")
-         .trigger(availableNow=True).start())
-    _run(q)
-    return read_batches(spark, f"{base}/winners", WINNER_SCHEMA).drop("batch_id")
+    return (round_count_stream(vote_stream(spark, root, stream)).writeStream
+            .foreachBatch(lambda df, bid: playlist_batch(spark, df, bid, base, catalog, seed))
+            .option("checkpointLocation", f"{base}/checkpoint").trigger(**trigger).start())
+
+
+def run_round_winners(spark: SparkSession, root: str, run_id: str | None = None,
+                      seed: str = DEFAULT_SEED) -> DataFrame:
+    """The winners of all rounds closed by the available input."""
+    run_id = run_id or uuid.uuid4().hex
+    _run(start_round_winners(spark, root, run_id, seed, availableNow=True))
+    return read_batches(spark, f"{job_folder(spark, 'round_winners', run_id)}/winners", WINNER_SCHEMA).drop("batch_id")
 
 
 def run_round_winners_only(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
@@ -167,9 +172,14 @@ def run_round_winners_only(spark: SparkSession, root: str, run_id: str | None =
 
 
 def run_playlists(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    base = job_folder(spark, "round_winners", run_id)
-    run_round_winners(spark, root, os.path.basename(base))
-    return read_batches(spark, f"{base}/playlists", PLAYLIST_SCHEMA).drop("batch_id")
+    run_id = run_id or uuid.uuid4().hex
+    run_round_winners(spark, root, run_id)
+    return published_playlists(spark, run_id)
+
+
+def published_playlists(spark: SparkSession, run_id: str) -> DataFrame:
+    """The playlists published so far, also while the job runs."""
+    return read_batches(spark, f"{job_folder(spark, 'round_winners', run_id)}/playlists", PLAYLIST_SCHEMA).drop("batch_id")
 
 
 def playlist_rounds_stream_job(spark: SparkSession, root: str) -> DataFrame:
@@ -239,15 +249,24 @@ def chart_batch(spark: SparkSession, closed: DataFrame, batch_id: int, base: str
     write_batch(with_records(messages, F.lit(charts.CHART_KEY), ["charts"]), f"{base}/charts", batch_id)
 
 
-def run_charts(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """Publish each tick's chart once, when no later vote can change it; returns all charts with their records."""
+def start_charts(spark: SparkSession, root: str, run_id: str, stream: DataFrame | None = None, **trigger) -> StreamingQuery:
+    """Start publishing each tick's chart once, when no later vote can change it; the caller stops it."""
     base = job_folder(spark, "chart_snapshots", run_id)
-    q = (chart_part_stream(vote_stream(spark, root)).writeStream.outputMode("append")
-         .foreachBatch(lambda df, bid: chart_batch(spark, df, bid, base))
-         .option("checkpointLocation", f"{base}/checkpoint")
-         .trigger(availableNow=True).start())
-    _run(q)
-    return read_batches(spark, f"{base}/charts", CHART_SCHEMA).drop("batch_id")
+    return (chart_part_stream(vote_stream(spark, root, stream)).writeStream.outputMode("append")
+            .foreachBatch(lambda df, bid: chart_batch(spark, df, bid, base))
+            .option("checkpointLocation", f"{base}/checkpoint").trigger(**trigger).start())
+
+
+def published_charts(spark: SparkSession, run_id: str) -> DataFrame:
+    """The charts published so far with their records, also while the job runs."""
+    return read_batches(spark, f"{job_folder(spark, 'chart_snapshots', run_id)}/charts", CHART_SCHEMA).drop("batch_id")
+
+
+def run_charts(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Publish the charts that the available input makes final; returns all charts."""
+    run_id = run_id or uuid.uuid4().hex
+    _run(start_charts(spark, root, run_id, availableNow=True))
+    return published_charts(spark, run_id)
 
 
 def run_chart_snapshots(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
@@ -376,15 +395,19 @@ def users_batch(spark: SparkSession, df: DataFrame, batch_id: int, base: str) ->
     current_users(spark, base).publish(written.select("name", "imgUri", "tweetCount"), batch_id)
 
 
-def run_users(spark: SparkSession, root: str, run_id: str | None = None) -> str:
+def start_users(spark: SparkSession, root: str, run_id: str, stream: DataFrame | None = None, **trigger) -> StreamingQuery:
+    """Start keeping the users table; the caller stops it."""
     base = job_folder(spark, "user_activity", run_id)
-    q = (user_update_stream(decoded_stream(read_table_stream(spark, root)))
-         .writeStream.outputMode("update")
-         .foreachBatch(lambda df, bid: users_batch(spark, df, bid, base))
-         .option("checkpointLocation", f"{base}/checkpoint")
-         .trigger(availableNow=True).start())
-    _run(q)
-    return base
+    return (user_update_stream(decoded_stream(stream if stream is not None else read_table_stream(spark, root)))
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda df, bid: users_batch(spark, df, bid, base))
+            .option("checkpointLocation", f"{base}/checkpoint").trigger(**trigger).start())
+
+
+def run_users(spark: SparkSession, root: str, run_id: str | None = None) -> str:
+    run_id = run_id or uuid.uuid4().hex
+    _run(start_users(spark, root, run_id, availableNow=True))
+    return job_folder(spark, "user_activity", run_id)
 
 
 def users_table(spark: SparkSession, base: str) -> DataFrame:
@@ -396,11 +419,46 @@ def user_activity_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return users_table(spark, run_users(spark, root))
 
 
+def start_category_counts(spark: SparkSession, root: str, run_id: str, stream: DataFrame | None = None,
+                          **trigger) -> StreamingQuery:
+    """Start counting all votes per category; the counts live in the query's state. The caller stops it."""
+    base = job_folder(spark, "category_counts", run_id)
+    return (vote_stream(spark, root, stream).groupBy("category").agg(F.count("*").alias("votes"))
+            .writeStream.outputMode("update").format("noop")
+            .option("checkpointLocation", f"{base}/checkpoint").trigger(**trigger).start())
+
+
+def read_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The counts or profiles that a query keeps, as of its last finished micro-batch.
+
+    The query may be running. Of its stateful steps, the aggregation is read.
+    """
+    steps = spark.read.format("state-metadata").load(checkpoint).filter("operatorName = 'stateStoreSave'")
+    operator = steps.agg(F.max("operatorId")).first()[0]
+    return spark.read.format("statestore").option("operatorId", operator).load(checkpoint).select("key.*", "value.*")
+
+
 def read_state_job(spark: SparkSession, root: str) -> DataFrame:
-    """Scan the per-user count state of the user job through the state reader."""
-    base = run_users(spark, root)
-    state = spark.read.format("statestore").load(f"{base}/checkpoint")
-    return state.select("key.*", "value.*", "partition_id")
+    """Read the votes per category and the users' counts and images from two queries while they run."""
+    run_id = uuid.uuid4().hex
+    running = [start_category_counts(spark, root, run_id, processingTime="1 second"),
+               start_users(spark, root, run_id, processingTime="1 second")]
+    try:
+        for query in running:
+            query.processAllAvailable()
+        votes, profiles = (read_state(spark, f"{job_folder(spark, job, run_id)}/checkpoint")
+                           for job in ("category_counts", "user_activity"))
+        found = stored(
+            votes.select(F.lit("category").alias("kind"), F.col("category").alias("name"), "count",
+                         F.lit(None).cast("string").alias("imgUri")).unionByName(
+                profiles.select(F.lit("user").alias("kind"), F.col("screen_name").alias("name"), "count",
+                                F.col("valueWithExtremumOrdering").alias("imgUri"))), "read_state")
+        if not all(query.isActive for query in running):
+            raise RuntimeError("a query stopped while its state was read")
+        return found
+    finally:
+        for query in running:
+            query.stop()
 
 
 CHANGELOG_SCHEMA = "name string, count long, committed_at timestamp"

@@ -1,23 +1,31 @@
 """Running the playlist, chart and user jobs together, printing and relaying.
 
-``run_all`` feeds one topic to the three jobs and their five outputs
-(playlists, charts, user messages, user profiles, users), stops them when
-the available input is processed, and can be called again with the same
-``run_id`` to resume every job from its checkpoint.
+``start_all`` feeds one topic to the three jobs and their five outputs
+(playlists, charts, user messages, user profiles, users). The jobs run side by
+side, each in a scheduler pool of its own, so that none waits for another's
+micro-batch where the session schedules fairly. ``stop_between_batches`` ends them
+when each has just finished a micro-batch. Started again with the same ``run_id``,
+every job goes on from its checkpoint.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from crowdtally.operators import charts, rounds, users
 from crowdtally.session import job_folder
-from crowdtally.sources import decode
+from crowdtally.sources import decode, tables
 from crowdtally.streaming import jobs
-from crowdtally.streaming.source import read_table_stream
+from crowdtally.streaming.source import read_table_stream, read_topic_files
 
 MESSAGE_SCHEMA = "partition int, offset long, key string, value string"
 
@@ -33,51 +41,111 @@ def feeds_batch(spark: SparkSession, df: DataFrame, batch_id: int, base: str) ->
                          f"{base}/user_feed", batch_id)
 
 
-def run_feeds(spark: SparkSession, root: str, run_id: str) -> str:
-    """The per-tweet user-message and user-profile outputs, as keyed JSON records.
+def start_feeds(spark: SparkSession, root: str, run_id: str, stream: DataFrame | None = None, **trigger) -> StreamingQuery:
+    """Start the per-tweet user-message and user-profile outputs, as keyed JSON records; the caller stops it.
 
     Both are written from one read of the topic, one folder per micro-batch,
     with repeated records removed exactly.
     """
     base = job_folder(spark, "feeds", run_id)
-    rows = decode.classify_rows(read_table_stream(spark, root))
-    q = (rows.writeStream.foreachBatch(lambda df, bid: feeds_batch(spark, df, bid, base))
-         .option("checkpointLocation", f"{base}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return base
+    rows = decode.classify_rows(stream if stream is not None else read_table_stream(spark, root))
+    return (rows.writeStream.foreachBatch(lambda df, bid: feeds_batch(spark, df, bid, base))
+            .option("checkpointLocation", f"{base}/checkpoint").trigger(**trigger).start())
 
 
-def run_all(spark: SparkSession, root: str, run_id: str | None = None) -> dict[str, DataFrame]:
-    """Run every job to the end of the input; returns the five outputs."""
-    run_id = run_id or uuid.uuid4().hex
-    jobs.run_round_winners(spark, root, run_id)
-    chart_feed = jobs.run_charts(spark, root, run_id)
-    users_base = jobs.run_users(spark, root, run_id)
-    feeds = run_feeds(spark, root, run_id)
-    playlists = jobs.read_batches(
-        spark, f"{job_folder(spark, 'round_winners', run_id)}/playlists",
-        jobs.PLAYLIST_SCHEMA).drop("batch_id")
+STARTS = {"playlists": jobs.start_round_winners, "charts": jobs.start_charts, "users": jobs.start_users, "feeds": start_feeds}
+
+
+def start_all(spark: SparkSession, root: str, run_id: str, files_per_batch: int | None = None, **trigger) -> list[StreamingQuery]:
+    """Start all jobs on one topic, side by side."""
+    topic = tables.table_path(root, tables.TWEET_LOG)
+    queries = []
+    try:
+        for name, start in STARTS.items():
+            # A query keeps the pool that was set when it was started.
+            spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
+            queries.append(start(spark, root, run_id, stream=read_topic_files(spark, topic, files_per_batch), **trigger))
+    except Exception:
+        for query in queries:
+            query.stop()
+        raise
+    finally:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", None)
+    return queries
+
+
+class BatchEnds(StreamingQueryListener):
+    """Tells when a query finishes its next micro-batch, finds nothing to do, or ends."""
+
+    def __init__(self) -> None:
+        self.seen: dict[str, Event] = defaultdict(Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.seen[str(event.progress.id)].set()
+
+    def onQueryIdle(self, event) -> None:
+        self.seen[str(event.id)].set()
+
+    def onQueryTerminated(self, event) -> None:
+        self.seen[str(event.id)].set()
+
+
+def stop_between_batches(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+    """Stop each query as soon as it has finished a micro-batch."""
+    ends = BatchEnds()
+    spark.streams.addListener(ends)
+
+    def stop(query: StreamingQuery) -> None:
+        while query.isActive and not ends.seen[query.id].wait(0.5):
+            pass
+        query.stop()
+
+    try:
+        with ThreadPoolExecutor(len(queries)) as pool:
+            list(pool.map(stop, queries))
+    finally:
+        spark.streams.removeListener(ends)
+
+
+def outputs(spark: SparkSession, run_id: str) -> dict[str, DataFrame]:
+    """The five outputs as of now, also while the jobs run."""
+    feeds = job_folder(spark, "feeds", run_id)
     return {
-        "sounds": playlists.select("key", "value"),
-        "charts": chart_feed.select("key", "value"),
-        "user-message": jobs.read_batches(spark, f"{feeds}/user_message",
-                                          MESSAGE_SCHEMA).drop("batch_id"),
-        "user-feed": jobs.read_batches(spark, f"{feeds}/user_feed",
-                                       MESSAGE_SCHEMA).drop("batch_id"),
-        "users": jobs.users_table(spark, users_base).select(
+        "sounds": jobs.published_playlists(spark, run_id).select("key", "value"),
+        "charts": jobs.published_charts(spark, run_id).select("key", "value"),
+        "user-message": jobs.read_batches(spark, f"{feeds}/user_message", MESSAGE_SCHEMA).drop("batch_id"),
+        "user-feed": jobs.read_batches(spark, f"{feeds}/user_feed", MESSAGE_SCHEMA).drop("batch_id"),
+        "users": jobs.users_table(spark, job_folder(spark, "user_activity", run_id)).select(
             F.col("name").alias("key"),
             F.to_json(F.struct("name", "imgUri", "tweetCount"), users.JSON_OPTIONS).alias("value")),
     }
 
 
+def run_all(spark: SparkSession, root: str, run_id: str | None = None) -> dict[str, DataFrame]:
+    """Run every job to the end of the input, side by side; returns the five outputs."""
+    run_id = run_id or uuid.uuid4().hex
+    queries = start_all(spark, root, run_id, availableNow=True)
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        # If one fails, the others are not left running.
+        for query in queries:
+            query.stop()
+    return outputs(spark, run_id)
+
+
 def all_topologies_run_job(spark: SparkSession, root: str) -> DataFrame:
-    """Run all jobs, stop, restart from the checkpoints, and summarise the outputs.
+    """Run all jobs live, stop them, go on from the checkpoints to the end, and once more.
 
-    The restart finds no new input, so every output keeps its row count;
+    The last start finds no new input, so every output keeps its row count;
     the summary lists both counts per output.
     """
     run_id = uuid.uuid4().hex
+    stop_between_batches(spark, start_all(spark, root, run_id, processingTime="1 second"))
     first = {k: v.count() for k, v in run_all(spark, root, run_id).items()}
     again = run_all(spark, root, run_id)
     parts = [again[k].agg(F.count(F.lit(1)).alias("rows_after_restart"))
@@ -142,19 +210,35 @@ def relay_events_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Console -------------------------------------------------------------------
 
-def print_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    """Print every user message of the topic to the console as the stream runs.
+PRINTED_SCHEMA = "printed long"
+
 
-    Returns one row per micro-batch with the number of records it printed.
+def print_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Print rows to the task's console, and give their number."""
+    printed = 0
+    for batch in batches:
+        for row in batch.to_pylist():
+            print(" | ".join(map(str, row.values())), flush=True)
+        printed += batch.num_rows
+    yield pa.RecordBatch.from_pydict({"printed": [printed]})
+
+
+def print_stream(stream: DataFrame, base: str) -> DataFrame:
+    """Print every record of a stream where it is processed; returns the number printed per micro-batch.
+
+    Records appear on the executors' consoles and never pass through the
+    driver. A task that is run again prints its records again, but they count once.
     """
-    base = job_folder(spark, "print_stream")
+    def batch(rows: DataFrame, batch_id: int) -> None:
+        jobs.write_batch(rows.mapInArrow(print_rows, PRINTED_SCHEMA), f"{base}/printed", batch_id)
+
+    (stream.writeStream.foreachBatch(batch).option("checkpointLocation", f"{base}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return jobs.read_batches(stream.sparkSession, f"{base}/printed", PRINTED_SCHEMA).groupBy("batch_id").agg(
+        F.sum("printed").alias("printed"))
+
+
+def print_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Print every user message of the topic as the stream runs."""
     tweets = jobs.decoded_stream(read_table_stream(spark, root))
-    # The console sink shows a fixed number of rows per micro-batch; the
-    # limit is lifted so every record of every batch is printed.
-    q = (users.user_messages(tweets).writeStream.format("console")
-         .option("truncate", "false").option("numRows", str(2**31 - 1))
-         .option("checkpointLocation", f"{base}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    batches = [(p["batchId"], p["numInputRows"]) for p in q.recentProgress]
-    return spark.createDataFrame(batches, "batch_id long, input_rows long")
+    return print_stream(users.user_messages(tweets), job_folder(spark, "print_stream"))

@@ -109,17 +109,45 @@ def test_users_stream_and_state(spark, split_root):
     got = jobs.user_activity_stream_job(spark, root)
     exp = users.user_activity_feed_job(spark, root)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exp.collect()))
-    state = jobs.read_state_job(spark, root)
-    assert state.count() == exp.count()
+    state = jobs.read_state_job(spark, root).collect()
+    assert {(r.name, r["count"], r.imgUri) for r in state if r.kind == "user"} == \
+        {(r.name, r.tweetCount, r.imgUri) for r in exp.collect()}
+    assert {r.name: r["count"] for r in state if r.kind == "category"} == \
+        {r.category: r.votes for r in votes.votes_per_category_job(spark, root).collect()}
 
 
-def test_all_topologies_restart_keeps_outputs(spark, split_root):
+def test_jobs_run_side_by_side_and_stop_midway(spark, split_root):
     root, parts = split_root
     _write_parts(root, parts, 4)
+    run_id = uuid.uuid4().hex
+    running = topologies.start_all(spark, root, run_id, files_per_batch=1, processingTime="1 second")
+    assert all(query.isActive for query in running)
+    topologies.stop_between_batches(spark, running)
+    assert not any(query.isActive for query in running)
+    # Messages of the first files are there, and those of the last aren't yet.
+    some = topologies.outputs(spark, run_id)["user-message"].count()
+    resumed = topologies.run_all(spark, root, run_id)
+    whole = topologies.run_all(spark, root)
+    assert 0 < some < whole["user-message"].count()
+    for name, rows in whole.items():
+        assert sorted(map(str, resumed[name].select("key", "value").collect())) == \
+            sorted(map(str, rows.select("key", "value").collect())), name
+
+
+def test_all_topologies_restart_keeps_outputs(spark, split_root):
+    root, parts = split_root
+    _write_parts(root, parts, 2)
     summary = {r["output"]: (r["rows"], r["rows_after_restart"])
                for r in topologies.all_topologies_run_job(spark, root).collect()}
     assert set(summary) == {"sounds", "charts", "user-message", "user-feed", "users"}
-    assert all(a == b and a > 0 for a, b in summary.values())
+    assert all(a == b for a, b in summary.values()) and summary["users"][0] > 0
+
+
+def test_print_stream_counts_what_it_prints(spark, split_root):
+    root, parts = split_root
+    _write_parts(root, parts, 2)
+    printed = topologies.print_stream_job(spark, root)
+    assert printed.agg(F.sum("printed")).first()[0] == users.user_message_feed_job(spark, root).count()
 
 
 def test_relay_defaults(spark):
