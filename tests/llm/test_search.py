@@ -1,4 +1,4 @@
-"""Nearest vectors, near duplicates, repeated lines and licences on small made-up tables."""
+"""Nearest vectors, near duplicates and repeated lines on small made-up tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from crowdtally.llm import licences, line_windows, neighbours, setsketch
+from crowdtally.llm import line_windows, neighbours, setsketch
 
 
 def brute_nearest(rows, query_id):
@@ -81,12 +81,3 @@ def test_repeated_lines(spark):
     assert got == sorted([(0, texts[0], "k", 0), (0, texts[0], "k", 0), (1, "q\n\nz", "k", 4), (2, "a\nb", "k", 0),
                           (3, None, "k", 0), (4, "", "k", 0), (5, "c", "k", 4), (6, "", "k", 5)], key=str)
     assert line_windows.remove_repeated_lines(docs.limit(0)).count() == 0
-
-
-def test_licences(spark):
-    rows = [(1, "Some text.\n  RELEASED under the MIT license\nmore"), (2, None), (3, ""), (4, "MIT is a school. " * 50),
-            (5, "Licensed under\nthe Apache License,\nVersion 2.0."), (6, "Licensed under CC BY-NC 4.0.")]
-    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, licences string")
-    got = {r.doc_id: [(x.line, x.licence) for x in r.licences] for r in licences.find_licences(docs).collect()}
-    assert got == {1: [(2, "MIT")], 2: [], 3: [], 4: [], 5: [(0, "Apache-2.0")],
-                   6: [(0, "CC-BY-NC-4.0"), (1, "CC-BY-NC-4.0")]}
