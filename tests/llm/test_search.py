@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from crowdtally.llm import line_windows, neighbours, setsketch
 
@@ -36,6 +37,42 @@ def test_nearest_recall_and_odd_vectors(spark):
     assert [r.vec_id for r in neighbours.nearest(table.filter("vec_id < 2"), "true").orderBy("query_id").collect()] == [1, 0]
 
 
+@pytest.mark.parametrize("n_vectors", [1000, 12000])
+def test_recall_holds_as_tables_grow(spark, monkeypatch, n_vectors):
+    """Vectors without structure are the hardest; small blocks give many groups and parts."""
+    monkeypatch.setattr(neighbours, "BLOCK", 500)
+    monkeypatch.setattr(neighbours, "BUCKET", 10)
+    vectors = np.random.default_rng(2).standard_normal((n_vectors, 24))
+    vectors[-1] *= -1e-200
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest(table, "vec_id % 50 = 0").collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    hits = 0
+    for i in range(0, n_vectors, 50):
+        cosines = unit @ unit[i]
+        cosines[i] = -2
+        hits += len(got[i] & {*np.argsort(-cosines)[:5].tolist()})
+        assert len(got[i]) == 5
+    assert hits >= 0.9 * 5 * len(got)
+
+
+def test_lonely_queries_are_compared_with_all(spark, monkeypatch):
+    """With a single probe of small buckets most queries meet too few vectors."""
+    monkeypatch.setattr(neighbours.Hashes, "fit", lambda *_: None)
+    monkeypatch.setattr(neighbours, "BUCKET", 0.001)
+    monkeypatch.setattr(neighbours, "BLOCK", 60)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(4).standard_normal((600, 32)))]
+    got = {}
+    for r in neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 3 = 0").orderBy("rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    expected = {i: brute_nearest(rows, i) for i in range(0, 600, 3)}
+    assert {i: len(ids) for i, ids in got.items()} == dict.fromkeys(expected, 5)
+    assert sum(got[i] == ids for i, ids in expected.items()) > 150
+
+
 def shingles(text):
     words = "".join(c.lower() if c.isascii() else c for c in text or "").split()
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
