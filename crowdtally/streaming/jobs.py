@@ -226,7 +226,12 @@ def batch_watermark(spark: SparkSession, checkpoint: str, batch_id: int) -> int
     """The watermark of one micro-batch in epoch milliseconds, from the stream's checkpoint; none before the first vote."""
     if batch_id < 0:
         return None
-    log = spark.read.text(f"{checkpoint}/offsets/{batch_id}")
+    return newest_watermark(spark, checkpoint, str(batch_id))
+
+
+def newest_watermark(spark: SparkSession, checkpoint: str, batch: str = "") -> int | None:
+    """The watermark that a stream has reached, in epoch milliseconds; that of one batch if it is named."""
+    log = spark.read.text(f"{checkpoint}/offsets/{batch}")
     return log.agg(F.max(F.get_json_object("value", "$.batchWatermarkMs").cast("long"))).first()[0] or None
 
 

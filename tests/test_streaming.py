@@ -12,9 +12,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from crowdtally.operators import audit, charts, rounds, users, votes
+from crowdtally.operators import charts, rounds, users, votes
 from crowdtally.sources import decode, tables
-from crowdtally.streaming import jobs, topologies
+from crowdtally.streaming import audit, jobs, topologies
 
 TWO_HOURS_MS = 2 * 60 * 60 * 1000
 
@@ -163,18 +163,22 @@ def test_relay_defaults(spark):
     assert msgs == [("x", "hi"), ("", ""), ("", "")]
 
 
-def test_late_vote_audit_small_bound(spark):
-    # Made-up votes in arrival order: the third arrives 40 minutes late.
-    rows = [(0, 0, "2026-06-12 18:00:00", 1781287200000, "drum"),
-            (0, 1, "2026-06-12 18:50:00", 1781290200000, "pad"),
-            (0, 2, "2026-06-12 18:51:00", 1781287800000, "pad"),
-            (0, 3, "2026-06-12 18:52:00", 1781290300000, "drum")]
-    df = spark.createDataFrame(rows, "partition int, offset long, ts string, "
-                               "created_at_ms long, category string") \
-        .withColumn("record_ts", F.to_timestamp("ts"))
-    got = audit.late_vote_audit(df, bound_ms=30 * 60 * 1000).collect()
-    assert [(r["category"], r["dropped"]) for r in got] == [("pad", 1)]
-    assert audit.late_vote_audit(df).count() == 0
+def test_late_vote_audit_reports_what_the_stream_dropped(spark, split_root, scratch_dir):
+    """The show's last quarter is read first, so all votes of the first quarter come hours too late."""
+    _, parts = split_root
+    roots = [os.path.join(scratch_dir, f"tables-{uuid.uuid4().hex}") for _ in range(2)]
+    for root in roots:
+        os.makedirs(os.path.join(root, "tweet_log.parquet"))
+        for name in ("clip_files", "category_order"):
+            shutil.copy(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), root)
+    live, early = roots
+    run_id = uuid.uuid4().hex
+    pq.write_table(parts[3], os.path.join(live, "tweet_log.parquet", "first.parquet"))
+    assert audit.late_vote_audit_job(spark, live, run_id).count() == 0
+    for root in roots:
+        pq.write_table(parts[0], os.path.join(root, "tweet_log.parquet", "second.parquet"))
+    got = {tuple(r) for r in audit.late_vote_audit_job(spark, live, run_id).collect()}
+    assert got and got == {tuple(r) for r in rounds.round_counts_job(spark, early).collect()}
 
 
 def test_sql_tables_equal_batch(spark, split_root):
@@ -192,31 +196,6 @@ def test_sql_tables_equal_batch(spark, split_root):
     assert spark.table(sqla.VIEW_FLAGS).count() == clean.count()
 
 
-def test_late_votes_match_record_by_record_rule(spark, table_dir):
-    from crowdtally.operators import votes as V
-    # The rule replayed in plain Python over the table's votes, with a short bound.
-    i = V.load_inputs(spark, table_dir)
-    rows = [r.asDict() for r in V.classify(i.tweets, i.categories)
-            .filter("lower(category) != 'unknow' and created_at_ms is not null")
-            .select("partition", "offset", "record_ts", "created_at_ms", "category").collect()]
-    bound = 20 * 60 * 1000
-
-    def arrival(r):
-        ts = r["record_ts"]
-        ms = int(ts.timestamp() * 1000)
-        return ms * 1000 if ts.year < 2000 else ms
-
-    newest, expected = None, set()
-    for r in sorted(rows, key=lambda r: (arrival(r), r["partition"], r["offset"])):
-        if newest is not None and r["created_at_ms"] < newest - bound:
-            expected.add((r["partition"], r["offset"]))
-        newest = r["created_at_ms"] if newest is None else max(newest, r["created_at_ms"])
-    df = spark.createDataFrame(rows, "partition int, offset long, record_ts timestamp, "
-                               "created_at_ms long, category string")
-    got = {(r["partition"], r["offset"]) for r in audit.late_votes(df, bound, 7).collect()}
-    assert got == expected and len(expected) > 0
-
-
 def test_ingest_and_charts_resume_with_new_input(spark, scratch_dir):
     src = data_dir("sf0.001")
     root = os.path.join(scratch_dir, f"tables-{uuid.uuid4().hex}")
