@@ -118,3 +118,22 @@ def test_repeated_lines(spark):
     assert got == sorted([(0, texts[0], "k", 0), (0, texts[0], "k", 0), (1, "q\n\nz", "k", 4), (2, "a\nb", "k", 0),
                           (3, None, "k", 0), (4, "", "k", 0), (5, "c", "k", 4), (6, "", "k", 5)], key=str)
     assert line_windows.remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_repeated_lines_against_a_walk_through_all_texts(spark):
+    """Texts of few different lines, so that repeated passages overlap, touch and lie within one text."""
+    rng = random.Random(8)
+    docs = [(n, "\n".join(rng.choices(["a", " a", "b", "c\t", "d", "e", "f", "", "  "], k=rng.randint(0, 25)))) for n in range(60)]
+    seen, expected = set(), []
+    for doc_id, text in docs:
+        lines = text.split("\n")
+        filled = [n for n, line in enumerate(lines) if line.strip()]
+        gone = set()
+        for places in zip(filled, filled[1:], filled[2:]):
+            window = tuple(lines[n].strip() for n in places)
+            if window in seen:
+                gone.update(places)
+            seen.add(window)
+        expected.append((doc_id, "\n".join(line for n, line in enumerate(lines) if n not in gone), len(gone)))
+    shuffled = spark.createDataFrame(rng.sample(docs, len(docs)), "doc_id long, text string").repartition(5)
+    assert sorted(map(tuple, line_windows.remove_repeated_lines(shuffled).collect())) == expected
