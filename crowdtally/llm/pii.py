@@ -187,8 +187,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
 def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     """Find personal data in all documents: counts by kind, and the places of all."""
-    found = find_personal_data(documents(spark, folder))
+    found = find_personal_data(documents(spark, folder)).withColumn("kinds", F.col("base.kind"))
     return found.select(
-        "doc_id", *(F.size(F.filter("base", lambda s, n=n: s.kind == n)).cast("long").alias(f"n_{kind}")
+        "doc_id", *((F.size("kinds") - F.size(F.array_remove("kinds", n))).cast("long").alias(f"n_{kind}")
                     for n, kind in enumerate(KINDS)),
         F.sha2(_named(F.col("base")), 256).alias("base_sha256"), _named(F.col("spans")).alias("spans"))

@@ -79,3 +79,13 @@ def test_masking_keeps_rows_and_columns(spark):
     assert masked.columns == docs.columns
     assert sorted(map(tuple, masked.collect()), key=str) == sorted(
         [(1, "é [EMAIL], [IP]!", "k")] * 2 + [(1, "other", "k"), (2, None, "k"), (3, "[EMAIL] x", "k")], key=str)
+
+
+def test_counts_by_kind(spark, tmp_path):
+    # Made-up addresses and numbers: three addresses, two hosts, one card and one phone number, in no kind's order.
+    texts = ["+49 30 1234567 a@b.example 1.2.3.4 c@d.example", "4111 1111 1111 1111, 5.6.7.8, e@f.example", None]
+    spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in pii.personal_data_job(spark, str(tmp_path)).collect()}
+    for n, text in enumerate(texts):
+        kinds = [kind for _, kind, _ in plain(text)]
+        assert [rows[n][f"n_{kind}"] for kind in pii.KINDS] == [kinds.count(k) for k in range(len(pii.KINDS))]
