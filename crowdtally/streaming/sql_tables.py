@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crowdtally.plans import sql_analytics as sqla
 from crowdtally.session import job_folder
-from crowdtally.sources import decode
 from crowdtally.streaming.current import CurrentTable
 from crowdtally.streaming.source import read_table_stream
 
@@ -26,8 +25,7 @@ COUNT_SCHEMA = "ScreenName string, Count long"
 
 
 def clean_stream(stream: DataFrame) -> DataFrame:
-    rows = decode.barrier(sqla.raw_rows(stream))
-    kept = rows.filter(F.col("status") == "ok").dropDuplicates(["partition", "offset"])
+    kept = sqla.raw_rows(stream).filter(F.col("status") == "ok").dropDuplicates(["partition", "offset"])
     return sqla.clean_stream_internal(kept.drop("status"))
 
 

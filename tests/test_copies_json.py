@@ -62,3 +62,17 @@ def test_author_needs_strict_json(spark):
     log = _log_files(spark, [(0, n, json.dumps({"Id": n, "User": user})) for n, user in enumerate(users)])
     clean = sqla.clean_stream_internal(sqla.raw_stream_internal(log))
     assert {r.offset: r.ScreenName for r in clean.collect()} == {0: None, 1: "fine", 2: None, 3: None}
+
+
+def test_fields_as_written_are_left_out_of_counts(spark):
+    raw = sqla.raw_stream_internal(_log_files(spark, [(0, 1, '{"Text":"one","User":{"Name":"x"}}')]))
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (raw.groupBy().count(), raw.select("User"))]
+    assert ["regexp_extract_all" in plan for plan in plans] == [False, True]
+
+
+def test_flags_take_one_pass_and_store_one_table(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(sqla, "kept_table", lambda *_: None)
+    monkeypatch.setattr(sqla, "keep_table", lambda rows, name, source="": stored.append(name) or rows)
+    assert sqla.sql_category_flags_job(spark, data_dir("sf0.001")).columns[-1] == "Text"
+    assert stored == [sqla.TABLE_FLAGS]
