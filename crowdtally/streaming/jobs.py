@@ -40,6 +40,7 @@ from crowdtally.operators import charts, rounds, users
 from crowdtally.sources import decode, tables
 from crowdtally.sources.catalog import MAX_INLINE_CATEGORIES, category_catalog, load_catalog
 from crowdtally.session import job_folder, stored
+from crowdtally.sources.copies import KEY, keep_one, noted
 from crowdtally.streaming.current import CurrentTable
 from crowdtally.streaming.sinks import with_records
 from crowdtally.streaming.source import read_table_stream
@@ -74,7 +75,7 @@ def decoded_stream(stream: DataFrame) -> DataFrame:
     ahead of another, and none of its records may be lost. The places seen
     are kept in the state store, on disk.
     """
-    rows = decode.barrier(decode.classify_rows(stream))
+    rows = decode.barrier(decode.classify_rows(stream).drop("value"))
     return rows.filter(F.col("status") == "ok").dropDuplicates(["partition", "offset"])
 
 
@@ -85,7 +86,7 @@ def vote_stream(spark: SparkSession, root: str, stream: DataFrame | None = None)
     if isinstance(categories, DataFrame):
         raise ValueError(f"live jobs take at most {MAX_INLINE_CATEGORIES} categories")
     stream = stream if stream is not None else read_table_stream(spark, root)
-    rows = decode.barrier(decode.classify_rows(stream))
+    rows = decode.barrier(decode.classify_rows(stream).drop("value"))
     ok = rows.filter((F.col("status") == "ok") & F.col("created_at_ms").isNotNull())
     voted = (ok.withColumn("category", classify_expr(F.col("text"), categories))
              .filter(F.lower(F.col("category")) != UNKNOWN)
@@ -294,35 +295,37 @@ def fresh_records(spark: SparkSession, rows: DataFrame, batch_id: int,
     batch by (partition, offset), and against the keys already stored in
     the given batch tables. Only stored keys in the batch's offset range
     are read, which Parquet statistics prune to a few row groups. A
-    replayed batch ignores its own earlier attempt.
+    replayed batch ignores its own earlier attempt. Only keys are shuffled;
+    texts and payloads stay where they are read.
     """
-    rows = rows.dropDuplicates(["partition", "offset"]).persist()
-    fresh = rows
+    place = F.struct(F.lit(0).alias("file"), F.monotonically_increasing_id().alias("row"))
+    placed = rows.withColumn("_place", place).persist()
     try:
-        low, high = rows.agg(F.min("offset"), F.max("offset")).first()
-        if low is not None:
-            for path, schema in stored:
+        fresh = keep_one(placed)
+        if batch_id:
+            low, high = placed.agg(F.min("offset"), F.max("offset")).first()
+            for path, schema in stored if low is not None else []:
                 keys = (read_batches(spark, path, schema)
                         .filter((F.col("batch_id") < batch_id) & F.col("offset").between(low, high))
-                        .select("partition", "offset"))
-                fresh = fresh.join(keys, ["partition", "offset"], "left_anti")
-            fresh = fresh.persist()
-        yield fresh
+                        .select(*KEY))
+                known = noted(placed.select(*KEY).join(keys, KEY, "left_semi").distinct(), "known_records")
+                fresh = fresh if known is None else fresh.join(known, KEY, "left_anti")
+        yield fresh.drop("_place")
     finally:
-        fresh.unpersist()
-        rows.unpersist()
+        placed.unpersist()
 
 
 def ingest_batch(spark: SparkSession, df: DataFrame, batch_id: int, base: str) -> None:
     """Store one micro-batch: decodable tweets and quarantined records."""
-    with fresh_records(spark, df.filter(F.col("status") != "none"), batch_id,
+    rows = df.filter(F.col("status") != "none").select(
+        "status", *decode.DECODED_COLUMNS, F.when(F.col("status") == "bad", F.col("value")).alias("raw_value"))
+    with fresh_records(spark, rows, batch_id,
                        [(f"{base}/tweets", TWEET_SCHEMA),
                         (f"{base}/quarantine", QUARANTINE_SCHEMA)]) as fresh:
         write_batch(fresh.filter(F.col("status") == "ok").select(*decode.DECODED_COLUMNS),
                     f"{base}/tweets", batch_id)
         write_batch(fresh.filter(F.col("status") == "bad").select(
-            "partition", "offset", "record_ts", F.col("value").alias("raw_value")),
-            f"{base}/quarantine", batch_id)
+            "partition", "offset", "record_ts", "raw_value"), f"{base}/quarantine", batch_id)
 
 
 TWEET_SCHEMA = ("partition int, offset long, record_ts timestamp, created_at_ms long, "

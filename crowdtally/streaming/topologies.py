@@ -32,7 +32,7 @@ MESSAGE_SCHEMA = "partition int, offset long, key string, value string"
 
 def feeds_batch(spark: SparkSession, df: DataFrame, batch_id: int, base: str) -> None:
     with jobs.fresh_records(
-            spark, df.filter((F.col("status") == "ok") & F.col("screen_name").isNotNull()),
+            spark, df.filter((F.col("status") == "ok") & F.col("screen_name").isNotNull()).drop("value"),
             batch_id, [(f"{base}/user_message", MESSAGE_SCHEMA)]) as tweets:
         jobs.write_batch(users.keyed_json(users.user_messages(tweets), "name",
                                           ["name", "message"]), f"{base}/user_message", batch_id)
@@ -53,6 +53,13 @@ def start_feeds(spark: SparkSession, root: str, run_id: str, stream: DataFrame |
             .option("checkpointLocation", f"{base}/checkpoint").trigger(**trigger).start())
 
 
+def run_feeds(spark: SparkSession, root: str, run_id: str | None = None) -> str:
+    """Write both outputs to the end of the available input; returns the job folder."""
+    run_id = run_id or uuid.uuid4().hex
+    start_feeds(spark, root, run_id, availableNow=True).awaitTermination()
+    return job_folder(spark, "feeds", run_id)
+
+
 STARTS = {"playlists": jobs.start_round_winners, "charts": jobs.start_charts, "users": jobs.start_users, "feeds": start_feeds}
 
 

@@ -318,3 +318,14 @@ def test_charts_stopped_before_writing_are_finished_on_the_next_start(spark, spl
 def test_missing_topic_is_an_error(spark, scratch_dir):
     with pytest.raises(FileNotFoundError):
         jobs.read_table_stream(spark, os.path.join(scratch_dir, "nowhere"))
+
+
+def test_fresh_records_shuffle_no_texts(spark, scratch_dir):
+    # Made-up records: offset 2 comes twice, and offset 3 was stored by the batch before.
+    stored = os.path.join(scratch_dir, f"stored-{uuid.uuid4().hex}")
+    jobs.write_batch(spark.createDataFrame([(0, 3)], "partition int, offset long"), stored, 0)
+    rows = spark.createDataFrame([(0, 1, "a"), (0, 2, "b"), (0, 2, "b"), (0, 3, "c"), (1, 3, "d")],
+                                 "partition int, offset long, text string")
+    with jobs.fresh_records(spark, rows, 1, [(stored, "partition int, offset long")]) as fresh:
+        assert "hashpartitioning" not in fresh._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, fresh.collect())) == [(0, 1, "a"), (0, 2, "b"), (1, 3, "d")]
