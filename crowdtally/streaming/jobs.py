@@ -29,7 +29,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -353,24 +353,31 @@ def tweet_topic_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 def reconcile(log: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Per log partition, where its records went: stored, quarantined, without a tweet, missing or lost.
 
-    Log rows and stored rows are counted together by their place in the log,
-    so one shuffle of narrow rows replaces the joins with both tables.
+    Places in the log are kept as bitmaps of 64 offsets. So tasks hold and
+    shuffle one short row for 64 records, however large the log is.
     """
-    marks = ["logged", "no_tweet", "stored", "quarantined"]
+    bit, zero = F.expr("shiftleft(1L, cast(offset & 63 as int))"), F.lit(0).cast("long")
+    marks = ["logged", "stored", "quarantined", "seen", "no_tweet", "kept"]
 
-    def marked(rows: DataFrame, **values) -> DataFrame:
-        return rows.select("partition", "offset", *(values.get(m, F.lit(0)).cast("long").alias(m) for m in marks))
+    def marked(rows: DataFrame, place: Column, **values) -> DataFrame:
+        return rows.select("partition", F.expr("shiftright(offset, 6)").alias("block"), place.alias("place"),
+                           *(values.get(m, zero).cast("long").alias(m) for m in marks))
 
     rows = decode.barrier(decode.classify_rows(log).select("partition", "offset", "status"))
-    places = (marked(rows, logged=F.lit(1), no_tweet=F.col("status") == "none")
-              .unionByName(marked(stored, stored=F.lit(1))).unionByName(marked(quarantined, quarantined=F.lit(1)))
-              .groupBy("partition", "offset").agg(*(F.sum(m).alias(m) for m in marks)).filter("logged > 0"))
-    return places.groupBy("partition").agg(
-        F.count("*").alias("records"), F.sum(F.col("logged") - 1).alias("copies"),
-        (F.max("offset") - F.min("offset") + 1 - F.count("*")).alias("missing"),
-        F.count_if(F.col("no_tweet") > 0).alias("no_tweet"), F.sum("stored").alias("stored"),
+    nowhere = F.lit(None).cast("long")
+    blocks = (marked(rows, F.col("offset"), logged=F.lit(1), seen=bit, no_tweet=F.when(F.col("status") == "none", bit).otherwise(zero))
+              .unionByName(marked(stored, nowhere, stored=F.lit(1), kept=bit))
+              .unionByName(marked(quarantined, nowhere, quarantined=F.lit(1), kept=bit))
+              .groupBy("partition", "block").agg(
+                  F.min("place").alias("first"), F.max("place").alias("last"),
+                  *(F.sum(m).alias(m) for m in marks[:3]), *(F.bit_or(m).alias(m) for m in marks[3:])))
+    records = F.sum(F.bit_count("seen"))
+    return blocks.groupBy("partition").agg(
+        records.alias("records"), (F.sum("logged") - records).alias("copies"),
+        (F.max("last") - F.min("first") + 1 - records).alias("missing"),
+        F.sum(F.bit_count("no_tweet")).alias("no_tweet"), F.sum("stored").alias("stored"),
         F.sum("quarantined").alias("quarantined"),
-        F.count_if(F.expr("no_tweet + stored + quarantined = 0")).alias("lost"))
+        F.sum(F.expr("bit_count(seen & ~(no_tweet | kept))")).alias("lost")).filter("records > 0")
 
 
 def ingest_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:

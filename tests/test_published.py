@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import collections
 import json
 import os
@@ -97,3 +98,9 @@ def test_reconciliation_finds_nothing_lost_and_tells_what_is(spark, table_dir):
     nothing = spark.createDataFrame([], "partition int, offset long")
     for r in jobs.reconcile(tables.tweet_log(spark, table_dir), nothing, nothing).collect():
         assert r["lost"] == r["records"] - r["no_tweet"] > 0
+
+
+def test_reconciliation_groups_by_blocks_of_records(spark, table_dir):
+    nothing = spark.createDataFrame([], "partition int, offset long")
+    plan = jobs.reconcile(tables.tweet_log(spark, table_dir), nothing, nothing)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"Aggregate \[partition#\d+, (\w+)#", plan) == ["block"]
