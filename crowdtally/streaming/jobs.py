@@ -43,7 +43,7 @@ from crowdtally.session import job_folder, stored
 from crowdtally.sources.copies import KEY, keep_one, noted
 from crowdtally.streaming.current import CurrentTable
 from crowdtally.streaming.sinks import with_records
-from crowdtally.streaming.source import read_table_stream
+from crowdtally.streaming.source import read_table_stream, read_topic_files
 
 LATENESS = "2 hours"
 
@@ -67,6 +67,21 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 
+def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows for other streams to follow: the folder appears as a whole and never changes.
+
+    A batch that is run again finds its rows written and leaves them.
+    """
+    spark, folder = df.sparkSession, os.path.join(path, f"batch_id={batch_id}")
+    if _path_exists(spark, folder):
+        return
+    written = os.path.join(path, f"_{uuid.uuid4().hex}")
+    df.write.parquet(written)
+    source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (written, folder))
+    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+        raise OSError(f"could not name {folder}")
+
+
 def decoded_stream(stream: DataFrame) -> DataFrame:
     """Decoded tweets of a topic stream, bad records skipped.
 
@@ -79,20 +94,23 @@ def decoded_stream(stream: DataFrame) -> DataFrame:
     return rows.filter(F.col("status") == "ok").dropDuplicates(["partition", "offset"])
 
 
-def vote_stream(spark: SparkSession, root: str, stream: DataFrame | None = None) -> DataFrame:
-    """Votes with a payload time, watermarked two hours behind the newest vote."""
+def vote_stream(spark: SparkSession, root: str, tweets: DataFrame | None = None) -> DataFrame:
+    """Votes with a payload time, watermarked two hours behind the newest vote.
+
+    They are made of a stream of stored tweets, one row a record, or else of the topic.
+    """
     catalog = category_catalog(tables.clip_files(spark, root), tables.category_order(spark, root))
     categories = load_catalog(catalog)
     if isinstance(categories, DataFrame):
         raise ValueError(f"live jobs take at most {MAX_INLINE_CATEGORIES} categories")
-    stream = stream if stream is not None else read_table_stream(spark, root)
-    rows = decode.barrier(decode.classify_rows(stream).drop("value"))
-    ok = rows.filter((F.col("status") == "ok") & F.col("created_at_ms").isNotNull())
-    voted = (ok.withColumn("category", classify_expr(F.col("text"), categories))
+    rows = tweets
+    if rows is None:
+        rows = decode.barrier(decode.classify_rows(read_table_stream(spark, root)).drop("value")).filter(F.col("status") == "ok")
+    voted = (rows.filter(F.col("created_at_ms").isNotNull()).withColumn("category", classify_expr(F.col("text"), categories))
              .filter(F.lower(F.col("category")) != UNKNOWN)
              .withColumn("event_ts", timecols.ms_to_ts(F.col("created_at_ms"))))
-    return (voted.withWatermark("event_ts", LATENESS)
-            .dropDuplicatesWithinWatermark(["partition", "offset"]))
+    voted = voted.withWatermark("event_ts", LATENESS)
+    return voted if tweets is not None else voted.dropDuplicatesWithinWatermark(["partition", "offset"])
 
 
 def round_count_stream(votes: DataFrame) -> DataFrame:
@@ -151,11 +169,11 @@ def playlist_batch(spark: SparkSession, closed: DataFrame, batch_id: int, base:
 
 
 def start_round_winners(spark: SparkSession, root: str, run_id: str, seed: str = DEFAULT_SEED,
-                        stream: DataFrame | None = None, **trigger) -> StreamingQuery:
+                        tweets: DataFrame | None = None, **trigger) -> StreamingQuery:
     """Start appending each closed round's winners (with clips) and playlist once; the caller stops it."""
     base = job_folder(spark, "round_winners", run_id)
     catalog = category_catalog(tables.clip_files(spark, root), tables.category_order(spark, root))
-    return (round_count_stream(vote_stream(spark, root, stream)).writeStream
+    return (round_count_stream(vote_stream(spark, root, tweets)).writeStream
             .foreachBatch(lambda df, bid: playlist_batch(spark, df, bid, base, catalog, seed))
             .option("checkpointLocation", f"{base}/checkpoint").trigger(**trigger).start())
 
@@ -255,10 +273,10 @@ def chart_batch(spark: SparkSession, closed: DataFrame, batch_id: int, base: str
     write_batch(with_records(messages, F.lit(charts.CHART_KEY), ["charts"]), f"{base}/charts", batch_id)
 
 
-def start_charts(spark: SparkSession, root: str, run_id: str, stream: DataFrame | None = None, **trigger) -> StreamingQuery:
+def start_charts(spark: SparkSession, root: str, run_id: str, tweets: DataFrame | None = None, **trigger) -> StreamingQuery:
     """Start publishing each tick's chart once, when no later vote can change it; the caller stops it."""
     base = job_folder(spark, "chart_snapshots", run_id)
-    return (chart_part_stream(vote_stream(spark, root, stream)).writeStream.outputMode("append")
+    return (chart_part_stream(vote_stream(spark, root, tweets)).writeStream.outputMode("append")
             .foreachBatch(lambda df, bid: chart_batch(spark, df, bid, base))
             .option("checkpointLocation", f"{base}/checkpoint").trigger(**trigger).start())
 
@@ -322,8 +340,8 @@ def ingest_batch(spark: SparkSession, df: DataFrame, batch_id: int, base: str) -
     with fresh_records(spark, rows, batch_id,
                        [(f"{base}/tweets", TWEET_SCHEMA),
                         (f"{base}/quarantine", QUARANTINE_SCHEMA)]) as fresh:
-        write_batch(fresh.filter(F.col("status") == "ok").select(*decode.DECODED_COLUMNS),
-                    f"{base}/tweets", batch_id)
+        write_batch_once(fresh.filter(F.col("status") == "ok").select(*decode.DECODED_COLUMNS),
+                         f"{base}/tweets", batch_id)
         write_batch(fresh.filter(F.col("status") == "bad").select(
             "partition", "offset", "record_ts", "raw_value"), f"{base}/quarantine", batch_id)
 
@@ -334,15 +352,27 @@ TWEET_SCHEMA = ("partition int, offset long, record_ts timestamp, created_at_ms
 QUARANTINE_SCHEMA = "partition int, offset long, record_ts timestamp, raw_value binary"
 
 
+def start_ingest(spark: SparkSession, root: str, run_id: str, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
+    """Start storing decodable tweets and quarantining bad records; the caller stops it."""
+    base = job_folder(spark, "tweet_topic_ingest", run_id)
+    rows = decode.classify_rows(read_topic_files(spark, tables.table_path(root, tables.TWEET_LOG), files_per_batch))
+    return (rows.writeStream.foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, base))
+            .option("checkpointLocation", f"{base}/checkpoint").trigger(**trigger).start())
+
+
 def run_ingest(spark: SparkSession, root: str, run_id: str | None = None) -> str:
     """Store decodable tweets and quarantine bad records; returns the job folder."""
-    base = job_folder(spark, "tweet_topic_ingest", run_id)
-    rows = decode.classify_rows(read_table_stream(spark, root))
-    q = (rows.writeStream.foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, base))
-         .option("checkpointLocation", f"{base}/checkpoint")
-         .trigger(availableNow=True).start())
-    _run(q)
-    return base
+    run_id = run_id or uuid.uuid4().hex
+    _run(start_ingest(spark, root, run_id, availableNow=True))
+    return job_folder(spark, "tweet_topic_ingest", run_id)
+
+
+def stored_tweets(spark: SparkSession, run_id: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow the tweets that an ingest stores, as a stream with one row a record."""
+    reader = spark.readStream.schema(TWEET_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(f"{job_folder(spark, 'tweet_topic_ingest', run_id)}/tweets/batch_id=*")
 
 
 def tweet_topic_ingest_job(spark: SparkSession, root: str) -> DataFrame:
@@ -410,10 +440,10 @@ def users_batch(spark: SparkSession, df: DataFrame, batch_id: int, base: str) ->
     current_users(spark, base).publish(written.select("name", "imgUri", "tweetCount"), batch_id)
 
 
-def start_users(spark: SparkSession, root: str, run_id: str, stream: DataFrame | None = None, **trigger) -> StreamingQuery:
+def start_users(spark: SparkSession, root: str, run_id: str, tweets: DataFrame | None = None, **trigger) -> StreamingQuery:
     """Start keeping the users table; the caller stops it."""
     base = job_folder(spark, "user_activity", run_id)
-    return (user_update_stream(decoded_stream(stream if stream is not None else read_table_stream(spark, root)))
+    return (user_update_stream(tweets if tweets is not None else decoded_stream(read_table_stream(spark, root)))
             .writeStream.outputMode("update")
             .foreachBatch(lambda df, bid: users_batch(spark, df, bid, base))
             .option("checkpointLocation", f"{base}/checkpoint").trigger(**trigger).start())
@@ -434,11 +464,11 @@ def user_activity_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return users_table(spark, run_users(spark, root))
 
 
-def start_category_counts(spark: SparkSession, root: str, run_id: str, stream: DataFrame | None = None,
+def start_category_counts(spark: SparkSession, root: str, run_id: str, tweets: DataFrame | None = None,
                           **trigger) -> StreamingQuery:
     """Start counting all votes per category; the counts live in the query's state. The caller stops it."""
     base = job_folder(spark, "category_counts", run_id)
-    return (vote_stream(spark, root, stream).groupBy("category").agg(F.count("*").alias("votes"))
+    return (vote_stream(spark, root, tweets).groupBy("category").agg(F.count("*").alias("votes"))
             .writeStream.outputMode("update").format("noop")
             .option("checkpointLocation", f"{base}/checkpoint").trigger(**trigger).start())
 

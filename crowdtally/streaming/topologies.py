@@ -1,7 +1,8 @@
 """Running the playlist, chart and user jobs together, printing and relaying.
 
 ``start_all`` feeds one topic to the three jobs and their five outputs
-(playlists, charts, user messages, user profiles, users). The jobs run side by
+(playlists, charts, user messages, user profiles, users). An ingest reads and
+decodes the topic once, and the jobs follow the tweets that it stores. They run side by
 side, each in a scheduler pool of its own, so that none waits for another's
 micro-batch where the session schedules fairly. ``stop_between_batches`` ends them
 when each has just finished a micro-batch. Started again with the same ``run_id``,
@@ -12,8 +13,9 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from threading import Event
 
 import pyarrow as pa
@@ -23,34 +25,41 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from crowdtally.operators import charts, rounds, users
 from crowdtally.session import job_folder
-from crowdtally.sources import decode, tables
+from crowdtally.sources import decode
 from crowdtally.streaming import jobs
-from crowdtally.streaming.source import read_table_stream, read_topic_files
+from crowdtally.streaming.source import read_table_stream
 
 MESSAGE_SCHEMA = "partition int, offset long, key string, value string"
 
 
+def write_feeds(tweets: DataFrame, batch_id: int, base: str) -> None:
+    jobs.write_batch(users.keyed_json(users.user_messages(tweets), "name",
+                                      ["name", "message"]), f"{base}/user_message", batch_id)
+    jobs.write_batch(users.keyed_json(users.user_profiles(tweets), "name",
+                                      ["name", "imgUri", "tweetCount"]),
+                     f"{base}/user_feed", batch_id)
+
+
 def feeds_batch(spark: SparkSession, df: DataFrame, batch_id: int, base: str) -> None:
     with jobs.fresh_records(
             spark, df.filter((F.col("status") == "ok") & F.col("screen_name").isNotNull()).drop("value"),
             batch_id, [(f"{base}/user_message", MESSAGE_SCHEMA)]) as tweets:
-        jobs.write_batch(users.keyed_json(users.user_messages(tweets), "name",
-                                          ["name", "message"]), f"{base}/user_message", batch_id)
-        jobs.write_batch(users.keyed_json(users.user_profiles(tweets), "name",
-                                          ["name", "imgUri", "tweetCount"]),
-                         f"{base}/user_feed", batch_id)
+        write_feeds(tweets, batch_id, base)
 
 
-def start_feeds(spark: SparkSession, root: str, run_id: str, stream: DataFrame | None = None, **trigger) -> StreamingQuery:
+def start_feeds(spark: SparkSession, root: str, run_id: str, tweets: DataFrame | None = None, **trigger) -> StreamingQuery:
     """Start the per-tweet user-message and user-profile outputs, as keyed JSON records; the caller stops it.
 
-    Both are written from one read of the topic, one folder per micro-batch,
-    with repeated records removed exactly.
+    Both are written one folder per micro-batch, from a stream of stored tweets or
+    else from one read of the topic, with repeated records removed exactly.
     """
     base = job_folder(spark, "feeds", run_id)
-    rows = decode.classify_rows(stream if stream is not None else read_table_stream(spark, root))
-    return (rows.writeStream.foreachBatch(lambda df, bid: feeds_batch(spark, df, bid, base))
-            .option("checkpointLocation", f"{base}/checkpoint").trigger(**trigger).start())
+    if tweets is not None:
+        out = tweets.writeStream.foreachBatch(lambda df, bid: write_feeds(df, bid, base))
+    else:
+        out = decode.classify_rows(read_table_stream(spark, root)).writeStream.foreachBatch(
+            lambda df, bid: feeds_batch(spark, df, bid, base))
+    return out.option("checkpointLocation", f"{base}/checkpoint").trigger(**trigger).start()
 
 
 def run_feeds(spark: SparkSession, root: str, run_id: str | None = None) -> str:
@@ -63,24 +72,6 @@ def run_feeds(spark: SparkSession, root: str, run_id: str | None = None) -> str:
 STARTS = {"playlists": jobs.start_round_winners, "charts": jobs.start_charts, "users": jobs.start_users, "feeds": start_feeds}
 
 
-def start_all(spark: SparkSession, root: str, run_id: str, files_per_batch: int | None = None, **trigger) -> list[StreamingQuery]:
-    """Start all jobs on one topic, side by side."""
-    topic = tables.table_path(root, tables.TWEET_LOG)
-    queries = []
-    try:
-        for name, start in STARTS.items():
-            # A query keeps the pool that was set when it was started.
-            spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
-            queries.append(start(spark, root, run_id, stream=read_topic_files(spark, topic, files_per_batch), **trigger))
-    except Exception:
-        for query in queries:
-            query.stop()
-        raise
-    finally:
-        spark.sparkContext.setLocalProperty("spark.scheduler.pool", None)
-    return queries
-
-
 class BatchEnds(StreamingQueryListener):
     """Tells when a query finishes its next micro-batch, finds nothing to do, or ends."""
 
@@ -100,23 +91,59 @@ class BatchEnds(StreamingQueryListener):
         self.seen[str(event.id)].set()
 
 
-def stop_between_batches(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Stop each query as soon as it has finished a micro-batch."""
+@contextmanager
+def batch_ends(spark: SparkSession) -> Iterator[Callable[[StreamingQuery], None]]:
+    """Gives a function that waits until a query has finished a micro-batch from now on, or has nothing to do."""
     ends = BatchEnds()
     spark.streams.addListener(ends)
 
-    def stop(query: StreamingQuery) -> None:
+    def wait(query: StreamingQuery) -> None:
         while query.isActive and not ends.seen[query.id].wait(0.5):
             pass
-        query.stop()
 
     try:
-        with ThreadPoolExecutor(len(queries)) as pool:
-            list(pool.map(stop, queries))
+        yield wait
     finally:
         spark.streams.removeListener(ends)
 
 
+def start_all(spark: SparkSession, root: str, run_id: str, files_per_batch: int | None = None, **trigger) -> list[StreamingQuery]:
+    """Start the ingest of one topic, and all jobs side by side on the tweets that it stores.
+
+    The jobs start after the first micro-batch of the ingest; where only the available
+    input is wanted, after its last.
+    """
+    queries = []
+    try:
+        with batch_ends(spark) as wait:
+            queries.append(jobs.start_ingest(spark, root, run_id, files_per_batch, **trigger))
+            if "availableNow" in trigger:
+                queries[0].awaitTermination()
+            else:
+                wait(queries[0])
+        for name, start in STARTS.items():
+            # A query keeps the pool that was set when it was started.
+            spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
+            queries.append(start(spark, root, run_id, tweets=jobs.stored_tweets(spark, run_id, files_per_batch), **trigger))
+    except Exception:
+        for query in queries:
+            query.stop()
+        raise
+    finally:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", None)
+    return queries
+
+
+def stop_between_batches(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+    """Stop each query as soon as it has finished a micro-batch."""
+    with batch_ends(spark) as wait, ThreadPoolExecutor(len(queries)) as pool:
+        def stop(query: StreamingQuery) -> None:
+            wait(query)
+            query.stop()
+
+        list(pool.map(stop, queries))
+
+
 def outputs(spark: SparkSession, run_id: str) -> dict[str, DataFrame]:
     """The five outputs as of now, also while the jobs run."""
     feeds = job_folder(spark, "feeds", run_id)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import re
 import collections
 import json
 import os
+import re
 
 from pyspark.sql import functions as F
 

@@ -143,6 +143,25 @@ def test_all_topologies_restart_keeps_outputs(spark, split_root):
     assert all(a == b for a, b in summary.values()) and summary["users"][0] > 0
 
 
+def test_all_jobs_share_one_decoding_of_the_topic(spark, split_root, monkeypatch):
+    root, parts = split_root
+    _write_parts(root, parts, 2)
+    decoded, classify = [], decode.classify_rows
+    monkeypatch.setattr(decode, "classify_rows", lambda log: decoded.append(log) or classify(log))
+    assert topologies.run_all(spark, root)["user-message"].count() == users.user_message_feed_job(spark, root).count()
+    assert len(decoded) == 2  # once by the live jobs, once by the batch feed
+
+
+def test_followed_batches_never_change(spark, scratch_dir):
+    path = os.path.join(scratch_dir, f"followed-{uuid.uuid4().hex}")
+    for _ in range(2):
+        jobs.write_batch_once(spark.range(3), path, 0)
+        files = sorted(os.listdir(os.path.join(path, "batch_id=0")))
+        assert jobs.read_batches(spark, path, "id long").count() == 3 and os.listdir(path) == ["batch_id=0"]
+    jobs.write_batch_once(spark.range(5), path, 0)
+    assert sorted(os.listdir(os.path.join(path, "batch_id=0"))) == files
+
+
 def test_print_stream_counts_what_it_prints(spark, split_root):
     root, parts = split_root
     _write_parts(root, parts, 2)
