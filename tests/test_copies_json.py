@@ -70,6 +70,13 @@ def test_fields_as_written_are_left_out_of_counts(spark):
     assert ["regexp_extract_all" in plan for plan in plans] == [False, True]
 
 
+def test_the_walk_through_payloads_stands_apart(spark):
+    log = _log_files(spark, [(0, 1, '{"Text":"one","User":{"Name":"x"}}')])
+    lines = sqla.raw_rows(log)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    walks, looks = ([line for line in lines if name in line] for name in ("aggregate(", "regexp_extract("))
+    assert walks and looks and not set(walks) & set(looks)
+
+
 def test_flags_take_one_pass_and_store_one_table(spark, monkeypatch):
     stored = []
     monkeypatch.setattr(sqla, "kept_table", lambda *_: None)
