ingest_reconciliation: count records without parsing payloads again

Symptom: ingest_reconciliation parsed every payload twice, once to store it and once more to account for it.
Evidence: over a 0.11 GB log of 964,191 rows, the stage that accounts for the log took 19 CPU seconds; it only needs to know which payloads are null.
Fix: decoded rows now tell in a column of their own whether they carry no tweet, which takes no parse, and the reconciliation reads that column.
Effect: at 1 GB of input CPU 927 -> 705 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 9.92 -> 9.82 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4192 -> 3016 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 56.31 -> 56.79 GB, longest task 43 -> 44 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 1 GB of input CPU 912 -> 693 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 9.78 -> 9.92 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -139,6 +139,16 @@ def _struct_bad(obj: Column, fields) -> Column:
     return out
 
 
+def no_tweet(value: Column) -> Column:
+    """Whether a payload is null or the JSON ``null``, told without parsing it.
+
+    The start of the text settles nearly all payloads.
+    """
+    text, blank = value.cast("string"), F.lit(" \t\r\n")
+    return value.isNull() | (F.ltrim(text, blank).startswith("null") & F.is_valid_utf8(value)
+                             & (F.trim(text, blank) == "null"))
+
+
 def parse_payload(value: Column) -> Column:
     """Parse a payload (BINARY) into the VARIANT-leaf tweet struct."""
     return F.from_json(value.cast("string"), _parse_schema(), PARSE_OPTIONS)
@@ -228,7 +238,7 @@ def _starts_container(c: Column) -> Column:
     return F.coalesce(c.startswith("{") | c.startswith("["), F.lit(False))
 
 
-def _fast_status(value: Column, typed: Column) -> Column:
+def _fast_status(value: Column, typed: Column, empty: Column) -> Column:
     """Status from Spark's typed parse: 'none', 'bad', 'ok' or 'suspect'.
 
     Spark's typed parser rejects every kind mismatch except one: it reads
@@ -236,10 +246,8 @@ def _fast_status(value: Column, typed: Column) -> Column:
     rejects quoted numbers, which the tweet schema accepts. A row the typed
     parse rejects, or whose string fields begin with '{' or '[', is a
     'suspect' and is settled by the exact variant checks; every other row
-    is decided here without them.
+    is decided here without them. ``empty`` is ``no_tweet(value)``.
     """
-    text = value.cast("string")
-    is_json_null = F.trim(text, F.lit(" \t\r\n")) == F.lit("null")
     user = typed["User"]
     strings = [typed[n] for n, k in TWEET_FIELDS if k == STRING]
     strings += [user[n] for n, k in USER_FIELDS if k == STRING]
@@ -250,12 +258,10 @@ def _fast_status(value: Column, typed: Column) -> Column:
         F.exists(typed["HashtagEntities"], lambda e: _starts_container(e["Text"])),
         F.lit(False))
     return (
-        F.when(value.isNull(), F.lit("none"))
+        F.when(empty, F.lit("none"))
         .when(~F.is_valid_utf8(value) | (F.length(value) == 0), F.lit("bad"))
         .when(typed.isNull(), F.lit("bad"))
-        .when(typed[CORRUPT].isNotNull(),
-              F.when(is_json_null, F.lit("none")).otherwise(F.lit("suspect")))
-        .when(container, F.lit("suspect"))
+        .when(typed[CORRUPT].isNotNull() | container, F.lit("suspect"))
         .otherwise(F.lit("ok"))
     )
 
@@ -277,14 +283,16 @@ def classify_rows(log: DataFrame) -> DataFrame:
     suspect rows (see ``_fast_status``) are parsed a second time into
     VARIANT leaves and checked field by field. The stages are separate
     projections; the optimizer keeps them apart because merging them would
-    repeat a parse. Columns: partition, offset, record_ts, value, status
-    and the typed tweet columns. Rows are not de-duplicated here.
+    repeat a parse. Columns: partition, offset, record_ts, value, no_tweet
+    (whether the status is 'none'), status and the typed tweet columns. A
+    reader of ``no_tweet`` alone parses nothing. Rows are not de-duplicated here.
     """
     typed = log.select(
         "partition", "offset", F.col("timestamp").alias("record_ts"), "value",
+        no_tweet(F.col("value")).alias("no_tweet"),
         F.from_json(F.col("value").cast("string"), _typed_schema(),
                     PARSE_OPTIONS).alias("_t"))
-    fast = typed.select("*", _fast_status(F.col("value"), F.col("_t")).alias("_f"))
+    fast = typed.select("*", _fast_status(F.col("value"), F.col("_t"), F.col("no_tweet")).alias("_f"))
     suspect = F.col("_f") == "suspect"
     exact = fast.select("*", F.when(suspect, parse_payload(F.col("value"))).alias("_p"))
     cast = exact.select(
@@ -298,7 +306,7 @@ def classify_rows(log: DataFrame) -> DataFrame:
     out = [F.when(suspect, e).otherwise(t).alias(n)
            for n, e, t in zip(TYPED_COLUMNS, exact_cols, typed_cols)]
     status = F.when(suspect, payload_status(F.col("value"), p, u, h)).otherwise(F.col("_f"))
-    return cast.select("partition", "offset", "record_ts", "value",
+    return cast.select("partition", "offset", "record_ts", "value", "no_tweet",
                        status.alias("status"), *out)
 
 

@@ -384,7 +384,8 @@ def reconcile(log: DataFrame, stored: DataFrame, quarantined: DataFrame) -> Data
     """Per log partition, where its records went: stored, quarantined, without a tweet, missing or lost.
 
     Places in the log are kept as bitmaps of 64 offsets. So tasks hold and
-    shuffle one short row for 64 records, however large the log is.
+    shuffle one short row for 64 records, however large the log is. The tables
+    tell what became of a payload, so none is parsed here.
     """
     bit, zero = F.expr("shiftleft(1L, cast(offset & 63 as int))"), F.lit(0).cast("long")
     marks = ["logged", "stored", "quarantined", "seen", "no_tweet", "kept"]
@@ -393,9 +394,9 @@ def reconcile(log: DataFrame, stored: DataFrame, quarantined: DataFrame) -> Data
         return rows.select("partition", F.expr("shiftright(offset, 6)").alias("block"), place.alias("place"),
                            *(values.get(m, zero).cast("long").alias(m) for m in marks))
 
-    rows = decode.barrier(decode.classify_rows(log).select("partition", "offset", "status"))
     nowhere = F.lit(None).cast("long")
-    blocks = (marked(rows, F.col("offset"), logged=F.lit(1), seen=bit, no_tweet=F.when(F.col("status") == "none", bit).otherwise(zero))
+    blocks = (marked(decode.classify_rows(log), F.col("offset"), logged=F.lit(1), seen=bit,
+                     no_tweet=F.when(F.col("no_tweet"), bit).otherwise(zero))
               .unionByName(marked(stored, nowhere, stored=F.lit(1), kept=bit))
               .unionByName(marked(quarantined, nowhere, quarantined=F.lit(1), kept=bit))
               .groupBy("partition", "block").agg(

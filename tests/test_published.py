@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from crowdtally.operators import charts, report, rounds, users, votes
 from crowdtally.plans import sql_analytics as sqla
-from crowdtally.sources import tables
+from crowdtally.sources import decode, tables
 from crowdtally.streaming import jobs, sql_tables
 
 
@@ -104,3 +104,14 @@ def test_reconciliation_groups_by_blocks_of_records(spark, table_dir):
     nothing = spark.createDataFrame([], "partition int, offset long")
     plan = jobs.reconcile(tables.tweet_log(spark, table_dir), nothing, nothing)._jdf.queryExecution().optimizedPlan().toString()
     assert re.findall(r"Aggregate \[partition#\d+, (\w+)#", plan) == ["block"]
+
+
+def test_reconciliation_parses_no_payload(spark):
+    # Made-up records: without a tweet in four forms, undecodable ones that look alike, a tweet, and a record that comes twice.
+    values = [None, b"null", b" \t\r\nnull \n", b"null", b"nullx", b"null\xff", b"\xe2", b"", b"  ", b'{"Text":null}', b"null null"]
+    log = spark.createDataFrame([(None, v, "t", 0, max(n, 1), None) for n, v in enumerate(values)], tables.ENVELOPE_SCHEMA)
+    nothing = spark.createDataFrame([], "partition int, offset long")
+    found = jobs.reconcile(log, nothing, nothing)
+    by_status = decode.classify_rows(log).filter("status = 'none'").select("offset").distinct().count()
+    assert [tuple(r) for r in found.collect()] == [(0, 10, 1, 0, by_status, 0, 0, 10 - by_status)] and by_status == 3
+    assert "from_json" not in found._jdf.queryExecution().executedPlan().toString()
