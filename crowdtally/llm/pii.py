op8_personal_data: look for identifiers with a cheaper pattern

Symptom: finding personal data took 395 CPU seconds a GB, nearly all of it in the one stage that searches the texts.
Evidence: timed one by one, the identifier pattern took about ten times as long as that of any other kind. It tested every letter of every word against a class put together from negated ones, which Java evaluates slowly, and scanned plain words twice.
Fix: the pattern names letters directly and rules out a plain word in one scan. It matches the same text as before.
Effect: at 0.6 GB of input CPU 716 -> 422 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 56 -> 32 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5642 -> 2393 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 6.26 GB, longest task 136 -> 57 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 352 -> 229 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -32,7 +32,9 @@ CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Runs of letters, digits and joining marks that hold a digit, or a mark between letters.
-IDENTIFIER = r"(?<![\w.+@/-])(?=[^\W\d_]*+(?:[.+@/-]++[^\W\d_]*+)*+[\d_]|[.+@/-]*+\w++[.+@/-]++\w)[\w.+@/-]*\w"
+# Most runs are plain words, which one look at their letters rules out. Letters are \p{Alpha}, a
+# table lookup; a class put together from negated ones takes several times as long.
+IDENTIFIER = r"(?<![\w.+@/-])(?=[.+@/-]*+\p{Alpha}*+(?:[\d_]|[.+@/-]++\w))[\w.+@/-]*\w"
 # The last two words before a place, or the only one; marks right before it count as a word or its end.
 CONTEXT = r"(?:^|\s)((?:\S+\s+)?\S+)\s*$"
 CONTEXT_CHARS = 60

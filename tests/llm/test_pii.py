@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 
@@ -47,6 +48,16 @@ def test_fixed_kinds(spark, small_tables):
     assert pii.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_identifiers_are_runs_with_a_digit_or_a_mark_between_letters(spark):
+    texts = ["".join(t) for t in itertools.product("a1_.-\u00e9 ", repeat=5)] + ["", None, "a+b@c/d e+ /f", "x" * 30000 + "-y", "a." * 20000]
+    rows = pii.find_entities(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), "doc_id").collect()
+    for row in rows:
+        runs = [(m.start(), m[0].rstrip(".+@/-")) for m in re.finditer(r"[A-Za-z0-9_.+@/-]+", texts[row.doc_id] or "")]
+        assert [(t.start, t.token) for t in row.tokens] == [
+            (start, run) for start, run in runs if re.search(r"[0-9_]|[a-z][.+@/-]+[a-z]", run)], (texts[row.doc_id] or "")[:99]
+    assert len(rows) == len(texts)
+
+
 def test_context_finds_unknown_identifiers(spark):
     known = [(n, f"you can reach me under user{n}@mail.example or not") for n in range(30)]
     more = [(100, "so reach me under QX-7741-Z9 today"), (101, "the number of rows was 1234567 in all")]
